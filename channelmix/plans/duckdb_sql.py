@@ -332,7 +332,25 @@ limit_generation AS (
          29.97 AS normal_price, 0.2 AS liquidation_limit
   FROM sku_products p,
        (SELECT CAST(DATE '2017-01-01' + to_months(CAST(k AS INTEGER)) AS DATE) AS m FROM range(0, 40) r(k)) months
-  WHERE m < DATE '2020-01-31')
+  WHERE m < DATE '2020-01-31'),
+incremental_order_ingest AS (
+  SELECT DISTINCT source_file, file_row, order_item_id, exported_at, sale_date, {_calendar('sale_date')},
+         marketplace, asin, price_num AS price, pays_num AS customer_pays, qty, refunded, sales_channel
+  FROM (SELECT t.*, o.exported_at FROM typed_orders t
+        JOIN (SELECT DISTINCT source_file, file_row, exported_at FROM order_lines) o
+          ON o.source_file = t.source_file AND o.file_row = t.file_row)),
+order_lines_latest AS (
+  SELECT order_item_id, source_file, file_row, exported_at, sale_date, marketplace, asin, price, customer_pays,
+         qty, refunded, sales_channel
+  FROM incremental_order_ingest
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY exported_at DESC, source_file, file_row) = 1),
+read_input_tables AS (
+  SELECT 'asin_sku_map' AS table_name, COUNT(*) AS row_count, CAST([] AS VARCHAR[]) AS missing_columns FROM asin_sku_map
+  UNION ALL SELECT 'sku_products', COUNT(*), CAST([] AS VARCHAR[]) FROM sku_products
+  UNION ALL SELECT 'price_rules', COUNT(*), CAST([] AS VARCHAR[]) FROM price_rules
+  UNION ALL SELECT 'promotions', COUNT(*), CAST([] AS VARCHAR[]) FROM promotions
+  UNION ALL SELECT 'shopify_orders', COUNT(*), CAST([] AS VARCHAR[]) FROM shopify_orders
+  UNION ALL SELECT 'wholesale_orders', COUNT(*), CAST([] AS VARCHAR[]) FROM wholesale_orders)
 """
 
 _COLUMNS = {
@@ -395,6 +413,14 @@ _COLUMNS = {
     "data_quality_counts": "*",
     "generate_limits": "*",
     "limit_generation": "*",
+    "incremental_order_ingest": "*",
+    "order_lines_latest": "*",
+    "read_input_tables": "*",
+    "streaming_daily_sales": "*",
+    "streaming_group_ppc": "*",
+    "stockout_merge": "*",
+    "ppc_daily_merge": "*",
+    "summary_partition_refresh": "*",
 }
 
 _SOURCES = {
@@ -404,6 +430,11 @@ _SOURCES = {
     "smooth_share": "smooth_full",
     "smooth_share_positional": "smooth_positional_full",
     "reallocate_ppc": "realloc",
+    "streaming_daily_sales": "daily_amazon_sales",
+    "streaming_group_ppc": "ppc_by_product_group",
+    "stockout_merge": "dedupe_stockouts",
+    "ppc_daily_merge": "dedupe_ppc",
+    "summary_partition_refresh": "sales_summary",
 }
 
 

@@ -133,3 +133,19 @@ def require_columns(df: DataFrame, table: str) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
     return df
+
+
+# Schemas of the raw export files, for streaming reads (which need a schema).
+ORDER_LINES_SCHEMA = (
+    "order_item_id bigint, order_id string, source_file string, file_row bigint, exported_at timestamp, "
+    "order_date string, market_place string, asin string, product_name string, price string, qty double, "
+    "refunded string, sales_channel string, customer_pays string"
+)
+AD_ORDERS_SCHEMA = (
+    "source_file string, unnamed_0 bigint, date string, year int, month string, day int, "
+    "market_place string, asin string, ppc_orders double"
+)
+STOCK_REPORTS_SCHEMA = (
+    "source_file string, file_row bigint, market_place string, asin string, out_of_stock_days double, "
+    "fulfillable_qty bigint"
+)

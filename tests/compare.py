@@ -33,6 +33,8 @@ def _norm(v):
         return _norm(v.item())
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
