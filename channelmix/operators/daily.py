@@ -43,44 +43,49 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     return _with_calendar(daily)
 
 
-def daily_channel_sales(parsed: DataFrame, asin_sku_map: DataFrame, limits: DataFrame) -> dict[str, DataFrame]:
-    """Daily Amazon, non-Amazon and liquidation sales from clean order lines.
+def listing_day_prices(parsed: DataFrame) -> DataFrame:
+    """Clean order lines reduced to one row per listing, market, day,
+    channel class and unit price, with the line count and units.
+
+    This is the only pass over order lines that the daily tables need; the
+    partial aggregate runs before the shuffle, so a hot listing is collapsed
+    on each executor."""
+    return parsed.groupBy(
+        "asin", "marketplace", "sale_date", is_non_amazon().alias("non_amazon"), "unit_price"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q"))
+
+
+def _daily_from_prices(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAY_KEY).agg(
+        F.sum("q").alias("qty"), (F.sum(F.col("unit_price") * F.col("n")) / F.sum("n")).alias("unit_price")
+    )
+
+
+def daily_channel_sales(prices: DataFrame, asin_sku_map: DataFrame, limits: DataFrame) -> dict[str, DataFrame]:
+    """Daily Amazon, non-Amazon and liquidation sales from
+    ``listing_day_prices``.
 
     Returns ``{"amazon", "non_amazon", "liquidation"}``, each with the daily
     columns. Equal to ``daily_sales`` over the row-level order tables."""
-    listing_day = parsed.groupBy(
-        "asin", "marketplace", "sale_date", is_non_amazon().alias("non_amazon")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("qty").alias("q"),
-        F.sum("unit_price").alias("s"),
-    )
-    sku_day = listing_day.join(sku_map(asin_sku_map), "asin", "inner").groupBy(*DAY_KEY, "non_amazon").agg(
-        F.sum("q").alias("qty"), (F.sum("s") / F.sum("n")).alias("unit_price")
+    mapped = prices.join(sku_map(asin_sku_map), "asin", "inner")
+    by_channel = mapped.groupBy(*DAY_KEY, "non_amazon").agg(
+        F.sum("q").alias("qty"), (F.sum(F.col("unit_price") * F.col("n")) / F.sum("n")).alias("unit_price")
     )
-    amazon = _with_calendar(sku_day.where(~F.col("non_amazon")))
-    non_amazon = _with_calendar(sku_day.where(F.col("non_amazon")))
+    amazon = _with_calendar(by_channel.where(~F.col("non_amazon")))
+    non_amazon = _with_calendar(by_channel.where(F.col("non_amazon")))
 
-    priced = parsed.where(~is_non_amazon()).groupBy("asin", "marketplace", "sale_date", "unit_price").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q")
-    )
     rules = usable_limits(limits)
-    mapped = priced.join(sku_map(asin_sku_map), "asin", "inner").withColumns(
+    priced = mapped.where(~F.col("non_amazon")).withColumns(
         {"year": F.year("sale_date"), "month": month_name("sale_date")}
     )
     cond = [
-        mapped["sku"] == rules["sku"],
-        mapped["year"] == rules["year"],
-        mapped["month"] == rules["month"],
-        mapped["unit_price"] <= rules["price_limit"],
+        priced["sku"] == rules["sku"],
+        priced["year"] == rules["year"],
+        priced["month"] == rules["month"],
+        priced["unit_price"] <= rules["price_limit"],
     ]
-    liq = (
-        mapped.join(rules, cond, "inner")
-        .select(mapped["sku"], "marketplace", "sale_date", mapped["unit_price"], "n", "q")
-        .groupBy(*DAY_KEY)
-        .agg(F.sum("q").alias("qty"), (F.sum(F.col("unit_price") * F.col("n")) / F.sum("n")).alias("unit_price"))
-    )
-    return {"amazon": amazon, "non_amazon": non_amazon, "liquidation": _with_calendar(liq)}
+    liq = priced.join(rules, cond, "inner").select(priced["sku"], "marketplace", "sale_date", priced["unit_price"], "n", "q")
+    return {"amazon": amazon, "non_amazon": non_amazon, "liquidation": _with_calendar(_daily_from_prices(liq))}
 
 
 def net_of_liquidations(amazon_daily: DataFrame, liquidation_daily: DataFrame) -> DataFrame:

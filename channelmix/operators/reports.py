@@ -90,14 +90,15 @@ def _monthly_rollup(rows: DataFrame, lookup: DataFrame, sales_type: str, channel
     return _label(grouped.withColumn("revenue", F.col("sales_qty") * F.col("avg_sale_price")), sales_type, channel)
 
 
-def _label(rows: DataFrame, sales_type: str, channel: str) -> DataFrame:
+def _label(rows: DataFrame, sales_type: str | None, channel: str) -> DataFrame:
+    """Summary columns; ``sales_type`` None keeps the rows' own type."""
     return rows.select(
         "brand",
         F.col("marketplace").alias("country"),
         F.lit(channel).alias("sales_channel"),
         "product_group",
         "sku",
-        F.lit(sales_type).alias("sales_type"),
+        F.col("sales_type") if sales_type is None else F.lit(sales_type).alias("sales_type"),
         first_of_month_text("year", "month").alias("date"),
         "year",
         "month",
@@ -121,10 +122,13 @@ def summarize_history(history: DataFrame, lookup: DataFrame, sales_type: str, ch
     return _monthly_rollup(distinct, lookup, sales_type, channel)
 
 
-def summarize_reallocated(split: DataFrame, lookup: DataFrame, sales_type: str) -> DataFrame:
-    """Label PPC or Organic rows for the summary; no aggregation."""
-    rows = split.where(F.col("sales_type") == sales_type).join(lookup, "sku", "left")
+def summarize_reallocated(split: DataFrame, lookup: DataFrame, sales_type: str | None) -> DataFrame:
+    """Label PPC or Organic rows (both when ``sales_type`` is None) for the
+    summary; no aggregation."""
+    rows = split if sales_type is None else split.where(F.col("sales_type") == sales_type)
+    rows = rows.join(lookup, "sku", "left")
     labelled = rows.select(
+        "sales_type",
         "sku",
         "marketplace",
         "year",
@@ -135,7 +139,7 @@ def summarize_reallocated(split: DataFrame, lookup: DataFrame, sales_type: str)
         "avg_sale_price",
         (F.col("qty") * F.col("avg_sale_price")).alias("revenue"),
     )
-    return _label(labelled, sales_type, AMAZON)
+    return _label(labelled, None, AMAZON)
 
 
 def union_sales_types(*summaries: DataFrame) -> DataFrame:

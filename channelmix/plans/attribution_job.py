@@ -31,9 +31,20 @@ class AttributionJob:
     ``positional=True`` hands out smoothed shares by row position across
     markets, reproducing the figures of the original spreadsheet job."""
 
-    def __init__(self, inputs: Inputs, positional: bool = False):
+    def __init__(self, inputs: Inputs, positional: bool = False, reuse: bool = True):
         self.inputs = inputs
         self.positional = positional
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Materialize a table that several outputs read.
+
+        Column pruning makes each consumer's copy of a subplan slightly
+        different, so Spark would otherwise recompute it (and rescan its
+        inputs) once per consumer. A reliable checkpoint writes it once to
+        the shared checkpoint folder and cuts the lineage, so a lost
+        executor costs a re-read rather than a recomputation."""
+        return df.checkpoint(eager=True) if self.reuse else df
 
     # -- orders ---------------------------------------------------------
     @cached_property
@@ -60,9 +71,13 @@ class AttributionJob:
     def liquidation_orders(self) -> DataFrame:
         return liquidation.liquidation_orders(self.amazon_orders, self.price_limits)
 
+    @cached_property
+    def listing_day_prices(self) -> DataFrame:
+        return self._shared(daily.listing_day_prices(self.parsed_orders))
+
     @cached_property
     def _daily(self) -> dict[str, DataFrame]:
-        return daily.daily_channel_sales(self.parsed_orders, self.inputs.asin_sku_map, self.price_limits)
+        return daily.daily_channel_sales(self.listing_day_prices, self.inputs.asin_sku_map, self.price_limits)
 
     @cached_property
     def daily_amazon_sales(self) -> DataFrame:
@@ -101,7 +116,7 @@ class AttributionJob:
     # -- products -------------------------------------------------------
     @cached_property
     def product_lookup(self) -> DataFrame:
-        return products.product_lookup(self.inputs.sku_products)
+        return self._shared(products.product_lookup(self.inputs.sku_products))
 
     # -- ad orders ------------------------------------------------------
     @cached_property
@@ -135,12 +150,12 @@ class AttributionJob:
 
     @cached_property
     def stockouts_by_sku(self) -> DataFrame:
-        return stock.stockouts_by_sku(self.dedupe_stockouts, self.inputs.asin_sku_map)
+        return self._shared(stock.stockouts_by_sku(self.dedupe_stockouts, self.inputs.asin_sku_map))
 
     # -- attribution ----------------------------------------------------
     @cached_property
     def monthly_net_sales(self) -> DataFrame:
-        return attribution.monthly_net_sales(self.net_of_promotions, self.product_lookup)
+        return self._shared(attribution.monthly_net_sales(self.net_of_promotions, self.product_lookup))
 
     @cached_property
     def sku_share(self) -> DataFrame:
@@ -157,7 +172,7 @@ class AttributionJob:
     @cached_property
     def reallocate_ppc(self) -> DataFrame:
         smoothed = self.smooth_share_positional if self.positional else self.smooth_share
-        return attribution.reallocate_ppc(self.monthly_net_sales, smoothed, self.ppc_by_product_group)
+        return self._shared(attribution.reallocate_ppc(self.monthly_net_sales, smoothed, self.ppc_by_product_group))
 
     @cached_property
     def split_ppc_organic(self) -> DataFrame:
@@ -231,14 +246,17 @@ class AttributionJob:
     def summary_organic(self) -> DataFrame:
         return reports.summarize_reallocated(self.split_ppc_organic, self.product_lookup, "Organic")
 
+    @cached_property
+    def summary_reallocated(self) -> DataFrame:
+        return reports.summarize_reallocated(self.split_ppc_organic, self.product_lookup, None)
+
     @cached_property
     def union_sales_types(self) -> DataFrame:
         return reports.union_sales_types(
             self.summary_liquidations,
             self.summary_promotions,
             self.summary_non_amazon,
-            self.summary_ppc,
-            self.summary_organic,
+            self.summary_reallocated,
             self.summary_shopify,
             self.summary_wholesale,
         )

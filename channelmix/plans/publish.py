@@ -80,24 +80,14 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_shared(job: AttributionJob, work: str) -> AttributionJob:
-    """Write the intermediate tables that several outputs reuse (the daily
-    sales, the per-SKU stock-outs and the reallocation) to ``work`` and
-    continue from the written copies. The order export is then scanned once
-    per run, and a lost executor costs a re-read, not a recomputation."""
-    daily = {k: _stage(v, f"{work}/daily_{k}") for k, v in job._daily.items()}
-    job.__dict__["_daily"] = daily
-    for name in ("stockouts_by_sku", "product_lookup", "monthly_net_sales", "ppc_by_product_group"):
-        job.__dict__[name] = _stage(getattr(job, name), f"{work}/{name}")
-    job.__dict__["reallocate_ppc"] = _stage(job.reallocate_ppc, f"{work}/reallocate_ppc")
-    return job
-
-
 def run_reports(spark: SparkSession, inputs: Inputs, out: str, positional: bool = False) -> DataFrame:
-    """Run the whole attribution job and publish its nine tables."""
-    run_id = new_run_id()
-    job = materialize_shared(AttributionJob(inputs, positional=positional), f"{out}/work/{run_id}")
-    return publish_tables(spark, job.published_tables(), out, run_id)
+    """Run the whole attribution job and publish its nine tables.
+
+    The job materializes the tables several outputs share (the reduced
+    order lines, monthly net sales, the reallocation, per-SKU stock-outs),
+    so the order export is scanned once per run."""
+    job = AttributionJob(inputs, positional=positional, reuse=True)
+    return publish_tables(spark, job.published_tables(), out)
 
 
 def report_run(spark: SparkSession, folder: str) -> DataFrame:
