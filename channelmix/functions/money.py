@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Characters removed from money text before it is read as a number.
 MONEY_SYMBOLS = "[$£,]"
+MONEY_CHARACTERS = "$£,"
 
 # A plain decimal number with optional sign, fraction and exponent, allowing
 # surrounding spaces. Spark's own cast would also accept forms such as
@@ -22,5 +23,5 @@ PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 def money(text: Column | str) -> Column:
     """Read money text as a double; null when it is not a plain amount."""
     col = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(col, MONEY_SYMBOLS, "")
+    stripped = F.translate(col, MONEY_CHARACTERS, "")
     return F.when(stripped.rlike(PLAIN_NUMBER), F.trim(stripped).cast("double"))

@@ -37,12 +37,12 @@ def calendar_parts(order_lines: DataFrame) -> DataFrame:
 
 def typed_order_lines(order_lines: DataFrame) -> DataFrame:
     """Every order line typed (money, calendar day); nothing is dropped."""
-    return order_lines.select(
+    typed = order_lines.select(
         "source_file",
         F.col("file_row").cast("bigint"),
         F.col("order_item_id").cast("bigint"),
         F.col("exported_at"),
-        *_calendar(order_date_to_date("order_date")),
+        order_date_to_date("order_date").alias("sale_date"),
         F.col("market_place").alias("marketplace"),
         "asin",
         money("price").alias("price"),
@@ -51,6 +51,20 @@ def typed_order_lines(order_lines: DataFrame) -> DataFrame:
         "refunded",
         "sales_channel",
     )
+    return typed.select(
+        "source_file",
+        "file_row",
+        "order_item_id",
+        "exported_at",
+        *_calendar(F.col("sale_date")),
+        "marketplace",
+        "asin",
+        "price",
+        "customer_pays",
+        "qty",
+        "refunded",
+        "sales_channel",
+    )
 
 
 def parse_orders(order_lines: DataFrame) -> DataFrame:
@@ -59,10 +73,13 @@ def parse_orders(order_lines: DataFrame) -> DataFrame:
     Lines whose price or customer-pays cannot be read are dropped, as are
     lines whose unit price is undefined (quantity zero or missing). Refunded
     and negative lines are kept like any other.
-    """
+
+    Each parsed value is computed once in a single projection and the
+    filters test the projected columns, which keeps the generated code small
+    enough for whole-stage code generation."""
     typed = order_lines.select(
         F.col("order_item_id").cast("bigint"),
-        *_calendar(order_date_to_date("order_date")),
+        order_date_to_date("order_date").alias("sale_date"),
         F.col("market_place").alias("marketplace"),
         "asin",
         money("price").alias("price"),
@@ -70,15 +87,11 @@ def parse_orders(order_lines: DataFrame) -> DataFrame:
         F.col("qty").cast("double"),
         "refunded",
         "sales_channel",
-    ).where(F.col("price").isNotNull() & F.col("customer_pays").isNotNull())
-    return typed.withColumn("unit_price", F.try_divide("price", "qty")).where(
-        F.col("unit_price").isNotNull()
-    ).select(
+    ).withColumn("unit_price", F.try_divide("price", "qty"))
+    kept = typed.where(F.col("unit_price").isNotNull() & F.col("customer_pays").isNotNull())
+    return kept.select(
         "order_item_id",
-        "sale_date",
-        "year",
-        "month",
-        "day",
+        *_calendar(F.col("sale_date")),
         "marketplace",
         "asin",
         "price",
