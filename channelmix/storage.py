@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or else the
+    checkpoint folder set on the SparkContext."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return folder.rstrip("/")
