@@ -36,9 +36,9 @@ def test_no_python_and_no_pairing(job, name):
 
 def test_order_scan_is_pruned(job):
     plan = _plan(job.parsed_orders)
-    schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
-    assert "price:string" in schema
-    assert "product_name" not in schema and "order_id:" not in schema and "exported_at" not in schema
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    assert "price#" in columns
+    assert "product_name" not in columns and "order_id#" not in columns and "exported_at" not in columns
 
 
 def test_order_lines_combined_before_shuffle(job):
