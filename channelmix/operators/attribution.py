@@ -60,9 +60,10 @@ def sku_share_report(monthly: DataFrame) -> DataFrame:
 
 def smooth_share(share: DataFrame) -> DataFrame:
     """Mean of each month's share and the previous present month's share of
-    the same SKU and market; the first month keeps its own share."""
+    the same SKU and market; the first month keeps its own share. Other
+    input columns are carried along."""
     ordered = Window.partitionBy("sku", "marketplace").orderBy(month_start("year", "month")).rowsBetween(-1, 0)
-    return share.select(*MONTH_KEY, "portion", F.avg("portion").over(ordered).alias("smoothed_portion"))
+    return share.select(*share.columns, F.avg("portion").over(ordered).alias("smoothed_portion"))
 
 
 def smooth_share_positional(smoothed: DataFrame) -> DataFrame:
@@ -75,19 +76,21 @@ def smooth_share_positional(smoothed: DataFrame) -> DataFrame:
     first = month_start("year", "month")
     by_market = Window.partitionBy("sku").orderBy("marketplace", first)
     by_month = Window.partitionBy("sku").orderBy(first, "marketplace")
+    carried = [c for c in smoothed.columns if c != "smoothed_portion"]
     values = smoothed.select("sku", F.row_number().over(by_market).alias("pos"), F.col("smoothed_portion"))
-    rows = smoothed.select(*MONTH_KEY, "portion", F.row_number().over(by_month).alias("pos"))
-    return rows.join(values, ["sku", "pos"], "inner").select(*MONTH_KEY, "portion", "smoothed_portion")
+    rows = smoothed.select(*carried, F.row_number().over(by_month).alias("pos"))
+    return rows.join(values, ["sku", "pos"], "inner").select(*carried, "smoothed_portion")
 
 
-def reallocate_ppc(monthly: DataFrame, smoothed: DataFrame, group_ppc: DataFrame) -> DataFrame:
+def reallocate_ppc(smoothed: DataFrame, group_ppc: DataFrame) -> DataFrame:
     """Split monthly net units into PPC and organic units.
 
-    When the group has no ad-order row both are null. Values are rounded
-    after the split, so PPC plus organic need not equal the net units."""
-    joined = monthly.join(smoothed.select(*MONTH_KEY, "smoothed_portion"), list(MONTH_KEY), "inner").join(
-        group_ppc.withColumnRenamed("ppc_orders", "group_ppc"), list(GROUP_KEY), "left"
-    )
+    ``smoothed`` is monthly net sales with ``smoothed_portion`` (as returned
+    by ``smooth_share`` over ``sku_share_with_groups``). When the group has
+    no ad-order row both are null. Values are rounded after the split, so
+    PPC plus organic need not equal the net units. The group totals are
+    bounded by markets x months x brands x groups, so the join broadcasts."""
+    joined = smoothed.join(group_ppc.withColumnRenamed("ppc_orders", "group_ppc"), list(GROUP_KEY), "left")
     split = joined.withColumn("ppc_raw", F.col("group_ppc") * F.col("smoothed_portion")).withColumn(
         "organic_raw", F.col("product_sum") - F.col("ppc_raw")
     )

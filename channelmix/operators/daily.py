@@ -13,7 +13,7 @@ over order lines, every line (and every map fan-out) counting once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import month_name
+from channelmix.functions import month_name, month_number
 from channelmix.operators.liquidation import usable_limits
 from channelmix.operators.orders import is_non_amazon
 from channelmix.operators.products import sku_map
@@ -113,6 +113,46 @@ def promotion_units(history: DataFrame) -> DataFrame:
     )
 
 
+def net_amazon_units(amazon_daily: DataFrame, liquidation_daily: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Amazon units net of the day's liquidation and promotion units, in one
+    aggregate instead of two joins.
+
+    Amazon rows, negated liquidation rows and negated promotion sums are
+    stacked and summed per SKU, market and day; only days that have Amazon
+    sales are kept, with the Amazon mean unit price. Equal to
+    ``net_of_promotions(net_of_liquidations(...), ...)``: a promotion day
+    that names no valid calendar date cannot match a sales day."""
+    promo = promotion_units(promotions).select(
+        "sku",
+        "marketplace",
+        F.try_to_date(
+            F.format_string("%04d-%02d-%02d", F.col("year"), month_number("month"), F.col("day")), "yyyy-MM-dd"
+        ).alias("sale_date"),
+        (-F.col("promo_qty")).alias("qty"),
+        F.lit(None).cast("double").alias("unit_price"),
+        F.lit(False).alias("is_amazon"),
+    )
+    stacked = (
+        amazon_daily.select(*DAY_KEY, "qty", "unit_price", F.lit(True).alias("is_amazon"))
+        .unionByName(
+            liquidation_daily.select(
+                *DAY_KEY, (-F.col("qty")).alias("qty"), F.lit(None).cast("double").alias("unit_price"), F.lit(False).alias("is_amazon")
+            )
+        )
+        .unionByName(promo.where(F.col("sale_date").isNotNull()))
+    )
+    net = (
+        stacked.groupBy(*DAY_KEY)
+        .agg(
+            F.max("is_amazon").alias("is_amazon"),
+            F.sum("qty").alias("qty"),
+            F.max("unit_price").alias("unit_price"),
+        )
+        .where(F.col("is_amazon"))
+    )
+    return _with_calendar(net)
+
+
 def net_of_promotions(net_liquidations: DataFrame, promotions: DataFrame) -> DataFrame:
     """Liquidation-netted units minus the day's promotion units (may go
     negative). Promotions on days without Amazon sales are ignored."""

@@ -31,10 +31,12 @@ class AttributionJob:
     ``positional=True`` hands out smoothed shares by row position across
     markets, reproducing the figures of the original spreadsheet job."""
 
-    def __init__(self, inputs: Inputs, positional: bool = False, reuse: bool = True):
+    def __init__(self, inputs: Inputs, positional: bool = False, reuse: bool = True, reuse_mode: str = "checkpoint"):
         self.inputs = inputs
         self.positional = positional
         self.reuse = reuse
+        self.reuse_mode = reuse_mode
+        self._staged = 0
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Materialize a table that several outputs read.
@@ -44,7 +46,16 @@ class AttributionJob:
         inputs) once per consumer. A reliable checkpoint writes it once to
         the shared checkpoint folder and cuts the lineage, so a lost
         executor costs a re-read rather than a recomputation."""
-        return df.checkpoint(eager=True) if self.reuse else df
+        if not self.reuse:
+            return df
+        if self.reuse_mode == "parquet":
+            from channelmix.storage import new_run_id, shared_folder
+
+            self._staged += 1
+            path = f"{shared_folder(df.sparkSession)}/channelmix/work/{new_run_id()}-{self._staged}"
+            df.write.parquet(path)
+            return df.sparkSession.read.parquet(path)
+        return df.checkpoint(eager=True)
 
     # -- orders ---------------------------------------------------------
     @cached_property
@@ -111,7 +122,7 @@ class AttributionJob:
 
     @cached_property
     def net_of_promotions(self) -> DataFrame:
-        return daily.net_of_promotions(self.net_of_liquidations, self.promotions)
+        return daily.net_amazon_units(self.daily_amazon_sales, self.daily_liquidation_sales, self.promotions)
 
     # -- products -------------------------------------------------------
     @cached_property
@@ -129,7 +140,8 @@ class AttributionJob:
 
     @cached_property
     def ppc_by_sku(self) -> DataFrame:
-        return ads.ppc_by_sku(self.dedupe_ppc, self.inputs.asin_sku_map)
+        # A distinct over mapped rows already removes listing-level repeats.
+        return ads.ppc_by_sku(self.ppc_workbook_rows.select(*ads.PPC_KEY), self.inputs.asin_sku_map)
 
     @cached_property
     def ppc_enriched(self) -> DataFrame:
@@ -157,22 +169,34 @@ class AttributionJob:
     def monthly_net_sales(self) -> DataFrame:
         return self._shared(attribution.monthly_net_sales(self.net_of_promotions, self.product_lookup))
 
+    @cached_property
+    def _share_rows(self) -> DataFrame:
+        return attribution.sku_share_with_groups(self.monthly_net_sales)
+
+    @cached_property
+    def _smoothed_rows(self) -> DataFrame:
+        return attribution.smooth_share(self._share_rows)
+
+    @cached_property
+    def _positional_rows(self) -> DataFrame:
+        return attribution.smooth_share_positional(self._smoothed_rows)
+
     @cached_property
     def sku_share(self) -> DataFrame:
-        return attribution.sku_share(self.monthly_net_sales)
+        return self._share_rows.select(*attribution.MONTH_KEY, "portion")
 
     @cached_property
     def smooth_share(self) -> DataFrame:
-        return attribution.smooth_share(self.sku_share)
+        return self._smoothed_rows.select(*attribution.MONTH_KEY, "portion", "smoothed_portion")
 
     @cached_property
     def smooth_share_positional(self) -> DataFrame:
-        return attribution.smooth_share_positional(self.smooth_share)
+        return self._positional_rows.select(*attribution.MONTH_KEY, "portion", "smoothed_portion")
 
     @cached_property
     def reallocate_ppc(self) -> DataFrame:
-        smoothed = self.smooth_share_positional if self.positional else self.smooth_share
-        return self._shared(attribution.reallocate_ppc(self.monthly_net_sales, smoothed, self.ppc_by_product_group))
+        smoothed = self._positional_rows if self.positional else self._smoothed_rows
+        return self._shared(attribution.reallocate_ppc(smoothed, self.ppc_by_product_group))
 
     @cached_property
     def split_ppc_organic(self) -> DataFrame:
