@@ -28,6 +28,13 @@ def _calendar(date: Column) -> list[Column]:
     ]
 
 
+def with_calendar_parts(df: DataFrame, column: str) -> DataFrame:
+    """Add ``year``, ``month`` (full name) and ``day`` of a date or timestamp
+    column, e.g. the ``end`` column of a stock-out interval export."""
+    day = F.to_date(F.col(column))
+    return df.withColumns({"year": F.year(day), "month": month_name(day), "day": F.dayofmonth(day)})
+
+
 def calendar_parts(order_lines: DataFrame) -> DataFrame:
     """Calendar date, year, month name and day of every order line."""
     return order_lines.select(

@@ -28,23 +28,26 @@ from channelmix.storage import job_folder, new_run_id
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
 
 
-def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet and return the rows written, counted by an
-    observed metric of the same job (no second pass)."""
+def _write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write ``df`` (Parquet, or CSV with a header line) and return the rows
+    written, counted by an observed metric of the same job (no second pass)."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
     return int(obs.get["rows"])
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, run_id: str | None = None) -> DataFrame:
+def publish_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], out: str, run_id: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Write every table of one run, then record the run in the manifest.
 
-    Returns the run's manifest rows: ``table_name``, ``row_count``."""
+    ``fmt`` is ``parquet`` or ``csv`` (with a header line, for spreadsheet
+    users). Returns the run's manifest rows: ``table_name``, ``row_count``."""
     run_id = run_id or new_run_id()
-    counts = [(name, _write_counted(df, f"{out}/runs/{run_id}/{name}")) for name, df in tables.items()]
+    counts = [(name, _write_counted(df, f"{out}/runs/{run_id}/{name}", fmt)) for name, df in tables.items()]
     spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out}/manifest/run_id={run_id}"
     )

@@ -106,3 +106,33 @@ def test_round_half_even(spark):
 
     df = spark.createDataFrame([(2.5,), (3.5,), (-0.5,), (2.4999999,), (1.49,)], "x double")
     assert [r[0] for r in df.select(whole("x")).collect()] == [2.0, 4.0, 0.0, 2.0, 1.0]
+
+
+def test_missing_columns_are_named(spark):
+    from channelmix.schemas import MissingColumnsError, require_columns
+
+    df = spark.createDataFrame([("B0A",)], "asin string")
+    with pytest.raises(MissingColumnsError, match="asin_sku_map lacks required columns: sku"):
+        require_columns(df, "asin_sku_map")
+
+
+def test_calendar_parts_of_any_column(spark):
+    import datetime as dt
+
+    from channelmix.operators.orders import with_calendar_parts
+
+    df = spark.createDataFrame([(dt.datetime(2019, 2, 28, 23, 0),)], "end timestamp")
+    row = with_calendar_parts(df, "end").first()
+    assert (row.year, row.month, row.day) == (2019, "February", 28)
+
+
+def test_published_csv_has_header(spark):
+    import glob
+    import tempfile
+
+    from channelmix.plans.publish import publish_tables
+
+    out = tempfile.mkdtemp(prefix="csv-")
+    publish_tables(spark, {"t": spark.createDataFrame([(1, "a")], "n int, s string")}, out, fmt="csv").collect()
+    text = "".join(open(p).read() for p in glob.glob(f"{out}/runs/*/t/*.csv"))
+    assert text.splitlines()[0] == "n,s"
