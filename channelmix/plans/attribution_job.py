@@ -45,8 +45,11 @@ class AttributionJob:
         different, so Spark would otherwise recompute it (and rescan its
         inputs) once per consumer. A reliable checkpoint writes it once to
         the shared checkpoint folder and cuts the lineage, so a lost
-        executor costs a re-read rather than a recomputation."""
-        if not self.reuse:
+        executor costs a re-read rather than a recomputation.
+        ``reuse_mode="parquet"`` writes a Parquet table in the shared folder
+        instead, which later scans can prune by column and size for
+        broadcast planning. Without a checkpoint folder the plan stays lazy."""
+        if not self.reuse or not df.sparkSession.sparkContext.getCheckpointDir():
             return df
         if self.reuse_mode == "parquet":
             from channelmix.storage import new_run_id, shared_folder
