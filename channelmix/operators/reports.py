@@ -7,7 +7,7 @@ sales type is listed under channel ``Amazon``); daily reports use sales type
 ``Liquidation`` (singular) and an empty type for the channel reports.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmix.functions import first_of_month_text, us_date_text
@@ -167,3 +167,32 @@ def brand_month_totals(summary: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("skus"),
     )
+
+
+def sales_type_mix(summary: DataFrame) -> DataFrame:
+    """Each sales type's share of a SKU's monthly units in a country.
+
+    The window holds one SKU-month's rows, at most one per sales type, so
+    no partition grows with the data. A month whose units total 0 gives
+    share 0."""
+    month = Window.partitionBy("sku", "country", "year", "month")
+    total = F.sum("sales_qty").over(month)
+    return summary.select(
+        "sku",
+        "country",
+        "year",
+        "month",
+        "sales_type",
+        "sales_qty",
+        total.alias("month_qty"),
+        F.coalesce(F.try_divide(F.col("sales_qty"), total), F.lit(0.0)).alias("type_share"),
+    )
+
+
+def channel_revenue(summary: DataFrame) -> DataFrame:
+    """Units and revenue per country, month and sales channel."""
+    return summary.groupBy("country", "year", "month", "sales_channel").agg(
+        F.sum("sales_qty").alias("sales_qty"),
+        F.sum("revenue").alias("revenue"),
+        F.countDistinct("sku").alias("skus"),
+    )

@@ -296,6 +296,14 @@ class AttributionJob:
     def brand_month_totals(self) -> DataFrame:
         return reports.brand_month_totals(self.sales_summary)
 
+    @cached_property
+    def sales_type_mix(self) -> DataFrame:
+        return reports.sales_type_mix(self.sales_summary)
+
+    @cached_property
+    def channel_revenue(self) -> DataFrame:
+        return reports.channel_revenue(self.sales_summary)
+
     # -- rejected rows --------------------------------------------------
     @cached_property
     def orders_without_price(self) -> DataFrame:

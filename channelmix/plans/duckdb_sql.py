@@ -298,6 +298,15 @@ sales_summary_positional AS (
          COALESCE(u.sales_qty, 0), COALESCE(s.out_of_stock_days, 0), COALESCE(u.avg_sale_price, 0), COALESCE(u.revenue, 0)
   FROM summary_ppc_positional u
   LEFT JOIN stock_sku s ON s.sku = u.sku AND s.marketplace = u.country AND s.year = u.year AND s.month = u.month),
+sales_type_mix AS (
+  SELECT sku, country, year, month, sales_type, sales_qty,
+         SUM(sales_qty) OVER m AS month_qty,
+         CASE WHEN SUM(sales_qty) OVER m = 0 THEN 0.0 ELSE sales_qty / SUM(sales_qty) OVER m END AS type_share
+  FROM sales_summary WINDOW m AS (PARTITION BY sku, country, year, month)),
+channel_revenue AS (
+  SELECT country, year, month, sales_channel, SUM(sales_qty) AS sales_qty, SUM(revenue) AS revenue,
+         COUNT(DISTINCT sku) AS skus
+  FROM sales_summary GROUP BY ALL),
 brand_month_totals AS (
   SELECT brand, country, year, month, sales_type, SUM(sales_qty) AS sales_qty, SUM(revenue) AS revenue, COUNT(*) AS skus
   FROM sales_summary GROUP BY ALL),
@@ -406,6 +415,8 @@ _COLUMNS = {
     "sales_summary": "*",
     "sales_summary_positional": "*",
     "brand_month_totals": "*",
+    "sales_type_mix": "*",
+    "channel_revenue": "*",
     "orders_without_price": "*",
     "orders_without_unit_price": "*",
     "unmapped_asins": "*",

@@ -245,6 +245,14 @@ def brand_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).brand_month_totals
 
 
+def sales_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).sales_type_mix
+
+
+def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).channel_revenue
+
+
 # -- rejected rows ----------------------------------------------------------
 def orders_without_price(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).orders_without_price
