@@ -120,3 +120,26 @@ def test_workbooks(spark):
     ]
     dates = {r.date for r in raw.collect()}
     assert "2019-01-05 00:00:00" in dates
+
+
+def test_table_falls_back_when_primary_is_absent(spark):
+    from channelmix.sources.tables import input_table_report, load_table
+
+    folder = tempfile.mkdtemp(prefix="tabs-")
+    fallback = os.path.join(folder, "rules.csv")
+    _write(fallback, "sku,year,month,normal_price,liquidation_limit\nA,2019,January,30,0.2\n")
+    rules = load_table(spark, folder, "price_rules", fallback=fallback)
+    assert rules.count() == 1 and rules.columns[:2] == ["sku", "year"]
+    empty = spark.createDataFrame([], "sku string, market_place string, year int, month string, day int, qty int, unit_price double")
+    tabs = {
+        "asin_sku_map": spark.createDataFrame([("B0A", None)], "asin string, sku string"),
+        "sku_products": spark.createDataFrame([("A", "B")], "sku string, brand string"),
+        "price_rules": rules,
+        "promotions": empty,
+        "shopify_orders": empty,
+        "wholesale_orders": empty,
+    }
+    report = {r.table_name: (r.row_count, list(r.missing_columns)) for r in input_table_report(tabs).collect()}
+    assert report["sku_products"] == (1, ["product_group"])
+    assert report["promotions"] == (0, [])
+    assert report["price_rules"] == (1, [])
