@@ -48,7 +48,7 @@ def input_table_report(tables: dict[str, DataFrame]) -> DataFrame:
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 F.col("row_count"),
-                F.array(*[F.lit(c) for c in missing]).cast("array<string>") if missing else F.array().cast("array<string>").alias("missing_columns"),
+                F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
             )
         )
     out = parts[0]
