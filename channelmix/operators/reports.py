@@ -142,6 +142,50 @@ def summarize_reallocated(split: DataFrame, lookup: DataFrame, sales_type: str |
     return _label(labelled, None, AMAZON)
 
 
+def summarize_tagged(parts: dict[str, DataFrame], lookup: DataFrame, labels: dict[str, tuple[str, str]], distinct: bool) -> DataFrame:
+    """Several monthly summaries in one aggregate.
+
+    ``parts`` maps a tag to rows with ``sku, marketplace, year, month, qty,
+    unit_price`` (and ``day`` when ``distinct``); ``labels`` maps the tag to
+    (sales type, channel). Identical rows within one part count once when
+    ``distinct``. One shuffle serves all parts instead of one each."""
+    cols = ["sku", "marketplace", "year", "month"] + (["day"] if distinct else []) + ["qty", "unit_price"]
+    stacked = None
+    for tag, rows in parts.items():
+        part = rows.select(F.lit(tag).alias("tag"), *[F.col(c) for c in cols])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    if distinct:
+        stacked = stacked.distinct()
+    grouped = (
+        with_complete_products(stacked, lookup)
+        .groupBy("tag", "sku", "marketplace", "year", "month", "brand", "product_group")
+        .agg(
+            F.coalesce(F.sum("qty").cast("double"), F.lit(0.0)).alias("sales_qty"),
+            F.avg("unit_price").alias("avg_sale_price"),
+        )
+        .withColumn("revenue", F.col("sales_qty") * F.col("avg_sale_price"))
+    )
+    sales_type = F.lit(None).cast("string")
+    channel = F.lit(None).cast("string")
+    for tag, (label, chan) in labels.items():
+        sales_type = F.when(F.col("tag") == tag, F.lit(label)).otherwise(sales_type)
+        channel = F.when(F.col("tag") == tag, F.lit(chan)).otherwise(channel)
+    return grouped.withColumns({"sales_type": sales_type, "sales_channel": channel}).select(
+        "brand",
+        F.col("marketplace").alias("country"),
+        "sales_channel",
+        "product_group",
+        "sku",
+        "sales_type",
+        first_of_month_text("year", "month").alias("date"),
+        "year",
+        "month",
+        "sales_qty",
+        "avg_sale_price",
+        "revenue",
+    )
+
+
 def union_sales_types(*summaries: DataFrame) -> DataFrame:
     """Stack monthly sales-type summaries by column name, keeping all rows."""
     out = summaries[0]

@@ -279,14 +279,23 @@ class AttributionJob:
 
     @cached_property
     def union_sales_types(self) -> DataFrame:
-        return reports.union_sales_types(
-            self.summary_liquidations,
-            self.summary_promotions,
-            self.summary_non_amazon,
-            self.summary_reallocated,
-            self.summary_shopify,
-            self.summary_wholesale,
+        daily_types = reports.summarize_tagged(
+            {"liquidation": self.daily_liquidation_sales, "non_amazon": self.daily_non_amazon_sales},
+            self.product_lookup,
+            {"liquidation": ("Liquidations", reports.AMAZON), "non_amazon": ("Non-Amazon", reports.AMAZON)},
+            distinct=False,
         )
+        history_types = reports.summarize_tagged(
+            {"promotions": self.promotions, "shopify": self.shopify, "wholesale": self.wholesale},
+            self.product_lookup,
+            {
+                "promotions": ("Promotions", reports.AMAZON),
+                "shopify": ("Shopify", reports.NON_AMAZON),
+                "wholesale": ("Wholesale", reports.NON_AMAZON),
+            },
+            distinct=True,
+        )
+        return reports.union_sales_types(daily_types, history_types, self.summary_reallocated)
 
     @cached_property
     def sales_summary(self) -> DataFrame:
