@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch; a retry of the same batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch; a retry of the same batch replaces it.
+
+    ``partition_by`` adds sub-folders so later lookups by those columns read
+    only the matching folders."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:

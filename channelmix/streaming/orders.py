@@ -51,7 +51,9 @@ def ingest_order_exports(spark: SparkSession, landing: str, table: str, checkpoi
 
     Each (source_file, file_row) is stored once: repeats inside a batch are
     dropped, and rows already stored by an earlier batch are skipped by an
-    anti-join limited to the batch's export files."""
+    anti-join limited to the batch's export files. Batches are stored in
+    per-file folders, so that lookup reads only those files' folders and its
+    cost does not grow with the table."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = typed_order_lines(batch).dropDuplicates(["source_file", "file_row"])
@@ -61,7 +63,8 @@ def ingest_order_exports(spark: SparkSession, landing: str, table: str, checkpoi
             .where((F.col("batch_id") != batch_id) & F.col("source_file").isin(files))
             .select("source_file", "file_row")
         )
-        write_batch(rows.join(earlier, ["source_file", "file_row"], "left_anti"), table, batch_id)
+        fresh = rows.join(earlier, ["source_file", "file_row"], "left_anti")
+        write_batch(fresh, table, batch_id, partition_by=("source_file",))
 
     query = (
         export_stream(spark, landing, files_per_trigger)
@@ -75,7 +78,8 @@ def ingest_order_exports(spark: SparkSession, landing: str, table: str, checkpoi
 
 def ingested_orders(spark: SparkSession, table: str) -> DataFrame:
     """The typed order-line table: one row per (source_file, file_row)."""
-    return read_log(spark, table, TYPED_SCHEMA).drop("batch_id")
+    columns = [c.split(" ")[0] for c in TYPED_SCHEMA.split(", ")]
+    return read_log(spark, table, TYPED_SCHEMA).select(*columns)
 
 
 # -- latest copy per order line ---------------------------------------------
