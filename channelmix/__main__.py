@@ -3,7 +3,7 @@
 Commands:
   report   run the attribution job and publish the nine tables under --out
   limits   regenerate the liquidation rule table (--start, --end) at --out
-  refresh  refresh the year-partitioned summary table at --out
+  refresh  refresh the summary table stored by year at --out
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from channelmix.plans.inputs import Inputs
 from channelmix.plans.publish import publish_limits, refresh_summary_by_year, run_reports
 from channelmix.session import build_session
 from channelmix.sources.tables import load_table
-from channelmix.storage import new_run_id
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,10 +36,10 @@ def main(argv: list[str] | None = None) -> None:
         run_reports(spark, Inputs.load(spark, args.inputs), args.out, positional=args.positional).show(truncate=False)
     elif args.command == "limits":
         limits = generate_limits(load_table(spark, args.inputs, "sku_products"), args.start, args.end)
-        print(publish_limits(limits, f"{args.out.rstrip('/')}/price_rules").count(), "rules written")
+        print(publish_limits(limits, args.out.rstrip("/")).count(), "rules written")
     else:
         job = AttributionJob(Inputs.load(spark, args.inputs), positional=args.positional)
-        years = refresh_summary_by_year(spark, job.sales_summary, f"{args.out.rstrip('/')}/summary", f"{args.out.rstrip('/')}/_work/{new_run_id()}")
+        years = refresh_summary_by_year(spark, job.sales_summary, f"{args.out.rstrip('/')}/summary")
         print("years rewritten:", years)
 
 

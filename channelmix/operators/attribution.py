@@ -25,7 +25,9 @@ MONTH_KEY = ("sku", "marketplace", "year", "month")
 def whole(col: str):
     """Round to a whole number, halves to even; values within 1e-6 of a
     half count as the half, so summation order cannot flip a tie."""
-    return F.bround(F.round(F.col(col), 6), 0) + F.lit(0.0)
+    half = F.floor(col) + 0.5
+    near = F.abs(F.col(col) - half) <= 1e-6
+    return F.bround(F.when(near, half).otherwise(F.col(col)), 0) + F.lit(0.0)
 
 
 def monthly_net_sales(net: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def product_lookup(sku_products: DataFrame) -> DataFrame:
     choice never depends on row order.
     """
     if "row_no" in sku_products.columns:
-        pick = F.min_by(F.struct("brand", "product_group"), F.col("row_no"))
+        pick = F.min_by(F.struct("brand", "product_group"), F.col("row_no").cast("bigint"))
     else:
         pick = F.min(F.struct("brand", "product_group"))
     return sku_products.groupBy("sku").agg(pick.alias("p")).select(

@@ -40,7 +40,8 @@ def _calendar(d: str) -> str:
 
 
 def _whole(x: str) -> str:
-    return f"(round_even(round({x}, 6), 0) + 0.0)"
+    half = f"(floor({x}) + 0.5)"
+    return f"(round_even(CASE WHEN abs({x} - {half}) <= 1e-6 THEN {half} ELSE {x} END, 0) + 0.0)"
 
 
 def _history(table: str) -> str:

@@ -7,9 +7,9 @@ run in the manifest, so a run that fails part-way is never seen and the
 previous versions stay readable. Older runs are left in place for the
 operator's retention policy.
 
-``refresh_summary_by_year`` keeps a summary table partitioned by year and
-rewrites only the years whose rows changed, with Spark's dynamic partition
-overwrite.
+``refresh_summary_by_year`` keeps a summary table stored by year and writes
+only the years whose rows changed. Each refresh ends with one manifest that names
+the version of every year, so readers see all of a refresh or nothing of it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from channelmix.operators.liquidation import generate_limits
 from channelmix.plans.attribution_job import AttributionJob
 from channelmix.plans.inputs import Inputs
-from channelmix.schemas import SUMMARY_COLUMNS
+from channelmix.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from channelmix.sources.tables import load_table
 from channelmix.storage import job_folder, new_run_id
 
@@ -78,11 +78,6 @@ def read_published(spark: SparkSession, out: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{out}/runs/{run_id}/{table}")
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def run_reports(spark: SparkSession, inputs: Inputs, out: str, positional: bool = False) -> DataFrame:
     """Run the whole attribution job and publish its nine tables.
 
@@ -100,75 +95,91 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports(spark, inputs, job_folder(spark, "reports", folder))
 
 
-def publish_limits(limits: DataFrame, path: str) -> DataFrame:
-    """Replace the liquidation rule table at ``path`` with ``limits``."""
-    limits.write.mode("overwrite").parquet(path)
-    return limits.sparkSession.read.parquet(path)
+def publish_limits(limits: DataFrame, out: str) -> DataFrame:
+    """Replace the liquidation rule table published under ``out``. The
+    previous rules stay in force until the new ones are complete."""
+    publish_tables(limits.sparkSession, {"price_rules": limits}, out)
+    return read_published(limits.sparkSession, out, "price_rules")
 
 
 def limit_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Regenerate the rule table from the product map for January 2017 to
     January 2020 and replace the published rule table with it."""
     limits = generate_limits(load_table(spark, folder, "sku_products"), "2017-01-01", "2020-01-31")
-    return publish_limits(limits, f"{job_folder(spark, 'limits', folder)}/price_rules")
+    return publish_limits(limits, job_folder(spark, "limits", folder))
 
 
-def _year_fingerprints(summary: DataFrame) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in SUMMARY_COLUMNS])
-    return summary.groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.pmod(row_hash, F.lit(2147483647))).alias("h1"),
-        F.sum(F.pmod(F.hash(*[F.col(c) for c in SUMMARY_COLUMNS]), F.lit(2147483647))).alias("h2"),
-    )
+#: Columns that identify a summary row, and those compared with a tolerance.
+SUMMARY_KEY = ("sku", "country", "year", "month", "sales_type")
+SUMMARY_NUMBERS = ("sales_qty", "out_of_stock_days", "avg_sale_price", "revenue")
 
 
-def changed_years(new: DataFrame, old: DataFrame | None) -> list[int]:
-    """Years whose summary rows differ between ``old`` and ``new``.
+def _same(column: str):
+    new, old = F.col(f"n.{column}"), F.col(f"o.{column}")
+    if column not in SUMMARY_NUMBERS:
+        return new.eqNullSafe(old)
+    close = F.abs(new - old) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(new), F.abs(old))
+    return F.coalesce(close, new.isNull() & old.isNull())
 
-    Rows are compared through per-year counts and sums of two row hashes;
-    only one small row per year reaches the driver."""
-    fresh = _year_fingerprints(new)
-    if old is None:
-        return sorted(r["year"] for r in fresh.select("year").collect())
-    prev = _year_fingerprints(old)
-    diff = fresh.alias("n").join(prev.alias("o"), "year", "full_outer").where(
-        ~F.col("n.rows").eqNullSafe(F.col("o.rows"))
-        | ~F.col("n.h1").eqNullSafe(F.col("o.h1"))
-        | ~F.col("n.h2").eqNullSafe(F.col("o.h2"))
-    )
-    return sorted(r["year"] for r in diff.select("year").collect())
 
+def changed_years(new: DataFrame, old: DataFrame) -> list[int]:
+    """Years with summary rows that were added, removed or changed.
 
-def refresh_summary_by_year(spark: SparkSession, summary: DataFrame, table: str, work: str) -> list[int]:
-    """Bring the year-partitioned summary at ``table`` up to ``summary``,
-    rewriting only the changed years. Returns the years rewritten.
+    Rows are matched by key, and numbers that differ only in their last bits
+    count as equal, since sums depend on how the rows were partitioned."""
+    marked = [df.withColumn("there", F.lit(True)).alias(name) for df, name in ((new, "n"), (old, "o"))]
+    key = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in SUMMARY_KEY]
+    same = F.coalesce(F.col("n.there") & F.col("o.there"), F.lit(False))
+    for column in SUMMARY_COLUMNS:
+        if column not in SUMMARY_KEY:
+            same = same & _same(column)
+    rows = marked[0].join(marked[1], key, "full_outer").where(~same)
+    return sorted(r[0] for r in rows.select(F.coalesce("n.year", "o.year")).distinct().collect())
 
-    Each changed year is replaced by Spark's dynamic partition overwrite, so
-    a year is swapped whole when the job commits; untouched years are not
-    rewritten. A year that vanished from the inputs keeps its old rows
-    (summary years only ever grow)."""
-    staged = _stage(summary.select(*SUMMARY_COLUMNS), f"{work}/summary")
-    try:
-        old = spark.read.parquet(table).select(*SUMMARY_COLUMNS)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        old = None
-    years = changed_years(staged, old)
+
+def _year_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The current version of each year of a stored summary."""
+    run_id = latest_run(spark, table)
+    if run_id is None:
+        return {}
+    rows = spark.read.parquet(f"{table}/manifest").where(F.col("run_id") == run_id).where("year is not null")
+    return {r["year"]: r["version"] for r in rows.select("year", "version").collect()}
+
+
+def read_summary_by_year(spark: SparkSession, table: str) -> DataFrame:
+    """The summary as of the newest complete refresh; empty before the first."""
+    found = spark.createDataFrame([], SUMMARY_SCHEMA)
+    for year, version in sorted(_year_versions(spark, table).items()):
+        rows = spark.read.parquet(f"{table}/versions/{version}/year={year}").withColumn("year", F.lit(year))
+        found = found.unionByName(rows.select(*SUMMARY_COLUMNS))
+    return found
+
+
+def refresh_summary_by_year(spark: SparkSession, summary: DataFrame, table: str) -> list[int]:
+    """Bring the summary stored by year at ``table`` up to ``summary``.
+    Returns the years that changed, those that vanished included.
+
+    The new rows go to folders of their own. A refresh that stops before its
+    manifest is written changes nothing for readers."""
+    run_id = new_run_id()
+    staged_path = f"{table}/staged/{run_id}"
+    summary.select(*SUMMARY_COLUMNS).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    years = changed_years(staged, read_summary_by_year(spark, table))
     if years:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.where(F.col("year").isin(years)).write.mode("overwrite").partitionBy("year").parquet(table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        changed = staged.where(F.col("year").isin(years))
+        changed.repartition("year").write.partitionBy("year").parquet(f"{table}/versions/{run_id}")
+        present = {r["year"] for r in changed.select("year").distinct().collect()}
+        versions = {y: v for y, v in _year_versions(spark, table).items() if y not in years}
+        versions |= {y: run_id for y in present}
+        rows = sorted(versions.items()) or [(None, None)]
+        spark.createDataFrame(rows, "year int, version string").coalesce(1).write.parquet(f"{table}/manifest/run_id={run_id}")
     return years
 
 
 def summary_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the published, year-partitioned summary over ``folder`` and
-    return the table as stored."""
-    out = job_folder(spark, "summary_by_year", folder)
-    job = AttributionJob(Inputs.load(spark, folder))
-    refresh_summary_by_year(spark, job.sales_summary, f"{out}/summary", f"{out}/work/{new_run_id()}")
-    return spark.read.parquet(f"{out}/summary").select(*SUMMARY_COLUMNS)
+    """Refresh the published summary over ``folder``, stored by year, and
+    return it as stored."""
+    table = f"{job_folder(spark, 'summary_by_year', folder)}/summary"
+    refresh_summary_by_year(spark, AttributionJob(Inputs.load(spark, folder)).sales_summary, table)
+    return read_summary_by_year(spark, table)

@@ -64,7 +64,9 @@ def parse_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_input_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return input_table_report({n: _table(spark, folder, n) for n in INPUT_TABS})
+    """Row counts and missing columns of the six input tabs; a tab without a
+    table is read from its CSV export, ``<name>.csv``."""
+    return input_table_report({n: load_table(spark, folder, n, fallback=f"{folder}/{n}.csv") for n in INPUT_TABS})
 
 
 # -- orders and daily sales -------------------------------------------------

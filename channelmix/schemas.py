@@ -135,6 +135,12 @@ def require_columns(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
+SUMMARY_SCHEMA = (
+    "brand string, country string, sales_channel string, product_group string, sku string, sales_type string, "
+    "date string, year int, month string, sales_qty double, out_of_stock_days double, avg_sale_price double, "
+    "revenue double"
+)
+
 # Schemas of the raw export files, for streaming reads (which need a schema).
 ORDER_LINES_SCHEMA = (
     "order_item_id bigint, order_id string, source_file string, file_row bigint, exported_at timestamp, "

@@ -20,7 +20,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelmix.schemas import AD_ORDERS_SCHEMA
+from channelmix.schemas import AD_ORDERS_SCHEMA, MissingColumnsError
 
 # Text that spreadsheet tools write for a missing value (the default
 # missing-value tokens of the pandas CSV reader).
@@ -65,6 +65,10 @@ STOCK_REPORT_COLUMNS = {
     "fulfillable_qty": "bigint",
 }
 
+#: Columns that the jobs can't do without.
+ORDER_REQUIRED = ("order_date", "market_place", "asin", "price", "qty", "refunded", "sales_channel", "customer_pays")
+STOCK_REQUIRED = ("market_place", "asin", "out_of_stock_days")
+
 
 def column_key(header: str) -> str:
     """Table column name for an export header: ``Market Place`` -> ``market_place``."""
@@ -106,15 +110,21 @@ def _null_missing(col: Column) -> Column:
     return F.when(~F.trim(col).isin(*MISSING_TOKENS), col)
 
 
-def read_csv_exports(spark: SparkSession, paths: str | list[str], columns: dict[str, str]) -> DataFrame:
+def read_csv_exports(
+    spark: SparkSession, paths: str | list[str], columns: dict[str, str], required: tuple[str, ...]
+) -> DataFrame:
     """Rows of every CSV file under ``paths`` with ``columns`` (name to
     type), aligned by header name, plus ``source_file`` and ``file_row``.
 
-    A file lacking a column gets null there; repeats are kept."""
+    Quoted values may hold line breaks. A file without one of the ``required``
+    columns fails by name before any row is read; other missing columns are
+    null. Repeats are kept."""
     parts = []
     for _header, files in header_groups(spark, paths):
-        raw = spark.read.csv(files, header=True, encoding="ISO-8859-1", escape='"', inferSchema=False)
+        raw = spark.read.csv(files, header=True, encoding="ISO-8859-1", escape='"', multiLine=True, inferSchema=False)
         names = {column_key(c): c for c in raw.columns}
+        if missing := [c for c in required if c not in names]:
+            raise MissingColumnsError(f"{files[0]} lacks required columns: {', '.join(missing)}")
         cols = []
         for name, dtype in columns.items():
             if name in names:
@@ -147,12 +157,12 @@ def read_csv_exports(spark: SparkSession, paths: str | list[str], columns: dict[
 def read_order_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Order export CSV files in the ``order_lines`` layout (without the
     export time, which the files do not carry)."""
-    return read_csv_exports(spark, paths, ORDER_EXPORT_COLUMNS)
+    return read_csv_exports(spark, paths, ORDER_EXPORT_COLUMNS, ORDER_REQUIRED)
 
 
 def read_inventory_reports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Inventory report CSV files in the ``stock_reports`` layout."""
-    return read_csv_exports(spark, paths, STOCK_REPORT_COLUMNS)
+    return read_csv_exports(spark, paths, STOCK_REPORT_COLUMNS, STOCK_REQUIRED)
 
 
 # -- workbooks ----------------------------------------------------------------

@@ -8,6 +8,7 @@ written tables and streaming progress survive the loss of any executor.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, inputs_folder: str) -> str:
-    """A folder for one job over one input folder, under the shared folder."""
-    tag = os.path.basename(inputs_folder.rstrip("/")) or "inputs"
+    """A folder for one job over one input folder, under the shared folder.
+
+    Its name ends in a digest of the whole input path, so inputs whose last
+    folders share a name don't share outputs."""
+    path = inputs_folder.rstrip("/")
+    tag = f"{os.path.basename(path) or 'inputs'}-{hashlib.sha1(path.encode()).hexdigest()[:12]}"
     return f"{shared_folder(spark)}/channelmix/{job}/{tag}"
 
 

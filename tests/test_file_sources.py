@@ -5,6 +5,9 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+
+from channelmix.schemas import MissingColumnsError
 from channelmix.sources.exports import read_ppc_workbooks
 from channelmix.sources.files import read_ad_workbooks, read_inventory_reports, read_order_exports
 
@@ -36,6 +39,20 @@ def test_order_exports_align_by_header(spark):
     assert rows[2].order_date == "01/07/2019 13:22" and rows[2].market_place == "US"
 
 
+def test_order_exports_keep_quoted_line_breaks_and_need_their_columns(spark):
+    folder = tempfile.mkdtemp(prefix="orders-")
+    head = "Order Item Id,Order Date,Market Place,ASIN,Product Name,Price,Qty,Refunded,Sales Channel,Customer Pays\n"
+    _write(
+        os.path.join(folder, "a.csv"),
+        head + '1,2019-01-05,US,B0A,"two\nlines",$5.00,1,No,Amazon US,$5.00\n2,2019-01-05,US,B0B,x,$6.00,1,No,Amazon US,$6.00\n',
+    )
+    rows = read_order_exports(spark, folder).orderBy("file_row").collect()
+    assert [(r.asin, r.product_name) for r in rows] == [("B0A", "two\nlines"), ("B0B", "x")]
+    _write(os.path.join(folder, "b.csv"), "Order Item Id,ASIN,Qty\n3,B0C,1\n")
+    with pytest.raises(MissingColumnsError, match="order_date, market_place, price"):
+        read_order_exports(spark, folder)
+
+
 def test_inventory_reports(spark):
     folder = tempfile.mkdtemp(prefix="stock-")
     _write(

@@ -1,3 +1,4 @@
+from channelmix.operators.products import product_lookup
 """Unit cases for the scalar rules and single operators."""
 
 import pytest
@@ -104,8 +105,8 @@ def test_smoothing_skips_missing_months(spark):
 def test_round_half_even(spark):
     from channelmix.operators.attribution import whole
 
-    df = spark.createDataFrame([(2.5,), (3.5,), (-0.5,), (2.4999999,), (1.49,)], "x double")
-    assert [r[0] for r in df.select(whole("x")).collect()] == [2.0, 4.0, 0.0, 2.0, 1.0]
+    df = spark.createDataFrame([(2.5,), (3.5,), (-0.5,), (3.4999992,), (2.5000009,), (1.49,)], "x double")
+    assert [r[0] for r in df.select(whole("x")).collect()] == [2.0, 4.0, 0.0, 4.0, 2.0, 1.0]
 
 
 def test_missing_columns_are_named(spark):
@@ -136,3 +137,9 @@ def test_published_csv_has_header(spark):
     publish_tables(spark, {"t": spark.createDataFrame([(1, "a")], "n int, s string")}, out, fmt="csv").collect()
     text = "".join(open(p).read() for p in glob.glob(f"{out}/runs/*/t/*.csv"))
     assert text.splitlines()[0] == "n,s"
+
+
+def test_lowest_row_wins_when_row_numbers_are_text(spark):
+    rows = [("S", "ten", "g", "10"), ("S", "nine", "g", "9")]
+    tab = spark.createDataFrame(rows, "sku string, brand string, product_group string, row_no string")
+    assert product_lookup(tab).first()["brand"] == "nine"
