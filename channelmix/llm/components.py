@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.llm.staging import stage_measured
+from channelmix.llm.staging import discard, stage_measured
 
 def _hook_larger(links: DataFrame) -> DataFrame:
     ends = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
@@ -40,9 +40,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     shape = F.bit_xor(F.xxhash64("hi", "lo")).alias("shape")
     pairs = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), (a != b).alias("differ"))
     current, seen = stage_measured(pairs.where("differ").select("hi", "lo").distinct(), shape)
-    while seen["rows"]:
-        before = (seen["rows"], seen["shape"])
-        current, seen = stage_measured(_hook_smaller(_hook_larger(current)), shape)
+    while seen.get("rows"):
+        last, before = current, (seen["rows"], seen["shape"])
+        current, seen = stage_measured(_hook_smaller(_hook_larger(last)), shape)
+        discard(last)
         if (seen["rows"], seen["shape"]) == before:
             break
     return current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

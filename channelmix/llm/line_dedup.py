@@ -11,11 +11,13 @@ and connected components of the verified links keep one line each.
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.llm.components import connected_components
-from channelmix.llm.staging import small_side, stage, stage_measured
+from channelmix.llm.staging import discard, small_side, stage, stage_measured
 
 #: Eight bands of three hashes: lines of similarity 0.8 meet with 99.7 %.
 BANDS, ROWS = 8, 3
@@ -23,47 +25,55 @@ BANDS, ROWS = 8, 3
 
 def shingles(line: Column) -> Column:
     """The character shingles of a line, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"(?=(\S.{0,11}))\S{1,8}\s*"), 1)
+    return F.regexp_extract_all(line, F.lit(r"(?=(\S.{0,11}))\S{1,8}\s*"), 1)
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters with its document's
-    id and row key, its position and the id of its content."""
+    """Every line of at least ``min_chars`` characters in lower case, with its
+    document's id and row key, its position and the id of its content."""
     source = docs.select(
-        F.col(doc_id).alias("doc"), _row(doc_id, text).alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line")
+        F.col(doc_id).alias("doc"), _row(doc_id, text).alias("row"), F.posexplode(F.split(F.lower(text), "\n")).alias("pos", "line")
     )
-    return source.where(F.length("line") >= min_chars).withColumn("content", F.xxhash64(F.lower("line")))
+    return source.where(F.length("line") >= min_chars).withColumn("content", F.xxhash64("line"))
 
 
 def _row(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) of line contents that share a band."""
+def _candidates(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct pairs (``a``, ``b``) of line contents that share a band, as a
+    stored table, and their number.
+
+    The MinHash functions are one hash seen from fixed random points: each takes
+    the shingle whose hash is nearest to its point by exclusive or."""
+    points = Random(5).sample(range(-(2**31), 2**31), BANDS * ROWS)
     piece = lines.select("content", F.explode(shingles(F.col("line"))).alias("shingle"))
-    piece = piece.select("content", F.xxhash64("shingle").alias("s"))
-    smallest = [F.min(F.hash("s", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    piece = piece.select("content", F.hash("shingle").alias("s"))
+    smallest = [F.min(F.col("s").bitwiseXOR(F.lit(p))).alias(f"m{i}") for i, p in enumerate(points)]
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]
     banded = stage(piece.groupBy("content").agg(*smallest).select("content", F.array(*keys).alias("keys")))
     rows = banded.select("content", F.explode("keys").alias("key"))
     hubs = rows.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
     hubs, seen = stage_measured(hubs)
     met = rows.join(small_side(hubs, seen.get("rows", 0)), "key")
-    return (
+    pairs = (
         met.select("content", F.explode(F.array("low", "high")).alias("hub"))
         .where("content != hub")
         .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b"))
         .distinct()
     )
+    pairs, seen = stage_measured(pairs)
+    discard(banded, hubs)
+    return pairs, seen.get("rows", 0)
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Verified links (``a``, ``b``) between line contents whose shingle sets
     have a Jaccard similarity of at least ``percent`` / 100."""
-    pairs, seen = stage_measured(_candidates(lines))
+    pairs, count = _candidates(lines)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wanted = small_side(ends, 2 * seen.get("rows", 0))
+    wanted = small_side(ends, 2 * count)
     sets = stage(
         lines.select("content", "line")
         .join(wanted, "content")

@@ -19,9 +19,15 @@ from channelmix.storage import shared_folder
 BROADCAST_ROWS = 1_000_000
 
 
+#: Folder names of the tables this process has written and not yet discarded.
+_made: set[str] = set()
+
+
 def _write(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/channelmix/staged/{uuid.uuid4().hex}"
+    name = uuid.uuid4().hex
+    path = f"{shared_folder(spark)}/channelmix/staged/{name}"
+    _made.add(name)
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
@@ -40,6 +46,19 @@ def stage_measured(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
     return stored, seen.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete stored tables that nothing will read again. Only tables that
+    this process wrote with ``stage`` or ``stage_measured`` are touched."""
+    for table in tables:
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            name = folder.rpartition("/")[2]
+            if name in _made:
+                context = table.sparkSession.sparkContext
+                path = context._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+                _made.remove(name)
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if its measured row count allows it."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
