@@ -12,8 +12,12 @@ compared only if they share a slot's content.
   slots of which one shingle may differ (the one-deletion neighbourhood: a
   key for the whole subset and one without each shingle). Both cover the
   same number of differences per slot. ``allocate`` takes the cheaper form for
-  each band from the number of sets in it: few sets make extra keys the main
-  cost, many sets make chance matches of small subsets the main cost.
+  each band from the number of sets in it: subsets of several shingles are
+  cheapest as they are, but small ones, which a low similarity leads to, match
+  by chance in a large corpus, and then the wider units cost less.
+* **Common shingles.** A few slots more than the pigeonhole needs let a
+  document leave out slots that hold nothing but boilerplate. Which shingles
+  are common comes from a small sample; it changes the work, not the result.
 * **Candidate families.** Key rows are sorted by key over the cluster; rows
   with equal keys are linked to the first of them, and the connected
   components of those links are families. No pair outside a family can link.
@@ -27,6 +31,7 @@ Nodes and shingles are 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,9 +46,11 @@ from channelmix.llm.words import mix, shingle_set
 
 #: Ratio of the largest to the smallest set size of a band.
 BAND_RATIO = 1.5
-#: Assumed share of shingles that two unrelated documents of a band may have
-#: in common (boilerplate); it sets how fast chance matches fade with subset size.
-SHARED = 0.2
+#: Assumed share of shingles that two unrelated documents of a band have in
+#: common; it sets how fast chance matches fade with the subsets' size.
+SHARED = 0.05
+#: Documents looked at for common shingles, and how many of those are kept.
+COMMON_SAMPLE, COMMON_MOST = 5000, 500_000
 #: Shingles of one side of a verification tile.
 TILE_SHINGLES = 400_000
 
@@ -77,18 +84,44 @@ def allocate(slots: int, size: int, sets: int) -> bool:
     """Whether pairs of slots with one-deletion neighbourhoods are cheaper
     than single exact slots for a band of ``sets`` sets of about ``size``.
 
-    The cost of a slot is its keys plus the sets expected to match by chance."""
+    The cost is the rows of the index: the keys, and a link for each key that
+    another set is expected to have by chance. A key has one link at most,
+    however many sets share it."""
     held = size / slots
-    exact = 2 * (1 + sets * SHARED**held)
-    deletion = (2 * held + 1) * (1 + sets * SHARED ** (2 * held))
-    return slots > 1 and deletion < exact
+    exact = 2 * (1 + min(1, sets * SHARED**held))
+    deletion = (2 * held + 1) * (1 + min(1, sets * SHARED ** (2 * held)))
+    return deletion < exact
 
 
-def set_keys(shingles: np.ndarray, band: int, slots: int, deletion: bool) -> np.ndarray:
-    """Index keys of one shingle set under one band's division.
-
-    One slot more is used than the pigeonhole needs, so a document may leave
-    out one empty exact slot, whose key thousands of documents would share."""
+@dataclass(frozen=True)
+class Division:
+    """How a band's shingles are divided: slots, how many of them the
+    pigeonhole doesn't need, and whether pairs of slots allow a deletion.
+
+    With ``spare`` slots more than needed, a document may leave out as many
+    weak ones: those that are empty or hold only shingles known to be common.
+    Many unrelated documents would share their keys."""
+
+    slots: int
+    spare: int
+    deletion: bool
+
+
+def divide(smallest: int, errors: int, sets: int) -> Division:
+    """The division for sets from ``smallest`` on that may differ in
+    ``errors`` shingles, with spare slots for those that are likely to be weak."""
+    if not errors:
+        return Division(1, 0, False)
+    empty = errors * math.exp(-smallest / (errors + 1))
+    spare = 1 + math.ceil(empty + 4 * math.sqrt(empty) + errors / 25)
+    slots = errors + 1 + spare
+    return Division(slots, spare, allocate(slots, smallest, sets))
+
+
+def set_keys(shingles: np.ndarray, band: int, division: Division, common: np.ndarray) -> np.ndarray:
+    """Index keys of one shingle set under one band's division. ``common``
+    holds sorted shingles that many documents share; it only saves work."""
+    slots, deletion = division.slots, division.deletion
     salt = np.uint64(band * 1_000_003 + 17)
     mixed = mix(shingles ^ mix(np.array([salt]))[0])
     slot = (mixed >> np.uint64(33)).astype(np.int64) % slots
@@ -97,13 +130,18 @@ def set_keys(shingles: np.ndarray, band: int, slots: int, deletion: bool) -> np.
     units = np.concatenate([np.arange(paired // 2), np.arange(paired, slots) + slots])
     order = np.argsort(unit, kind="stable")
     unit, mixed = unit[order], mixed[order]
+    at = np.searchsorted(common, shingles)
+    rare = (np.append(common, np.uint64(0))[at] != shingles)[order]
     starts = np.searchsorted(unit, units)
     counts = np.searchsorted(unit, units, side="right") - starts
     total = np.concatenate([[np.uint64(0)], np.cumsum(mixed, dtype=np.uint64)])
     sums = total[starts + counts] - total[starts]
     tags = mix(units.astype(np.uint64) + salt * np.uint64(1 << 32))
-    empty = (counts == 0) & (units >= slots)
-    keep = ~empty if empty.sum() <= 1 and len(units) > 1 else np.ones(len(units), bool)
+    held = np.concatenate([[0], np.cumsum(rare)])
+    weak = (units >= slots) & (held[starts + counts] == held[starts])
+    if weak.sum() > division.spare:
+        weak &= counts == 0
+    keep = ~weak if weak.sum() <= division.spare else np.ones(len(units), bool)
     keys = [mix(sums + tags)[keep]]
     if paired:
         of = np.searchsorted(units, unit)
@@ -136,14 +174,30 @@ def shingle_counts(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFr
     return source.mapInPandas(count, "doc long, n_shingles long, node long")
 
 
+def common_shingles(docs: DataFrame, text: str, size: int, rows: int) -> np.ndarray:
+    """Shingles found in three or more of about ``COMMON_SAMPLE`` documents,
+    the most frequent ``COMMON_MOST`` of them, sorted."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, size) for t in batch["text"]]
+            yield pd.DataFrame({"shingle": np.concatenate([np.zeros(0, np.uint64), *sets]).astype(np.int64)})
+
+    drawn = F.pmod(F.xxhash64(text), F.lit(max(1, rows // COMMON_SAMPLE))) == 0
+    texts = docs.where(drawn).select(F.col(text).alias("text")).distinct()
+    counts = texts.mapInPandas(spread, "shingle long").groupBy("shingle").count().where("count >= 3")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_MOST).toPandas()["shingle"]
+    return np.sort(found.to_numpy(np.int64).astype(np.uint64))
+
+
 def _key_rows(docs: DataFrame, text: str, size: int, limit: Threshold, band_sets: dict[int, int], largest: int):
+    common = common_shingles(docs, text, size, sum(band_sets.values()))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
     starts = band_starts(largest)
-    plan = []
-    for band, start in enumerate(starts[:-1]):
-        most = int(starts[band + 1]) - 1
-        errors = limit.differences(most)
-        slots = errors + 1 + (errors > 0)
-        plan.append((slots, allocate(slots, int(start), band_sets.get(band, 0))))
+    plan = [
+        divide(int(start), limit.differences(int(after) - 1), band_sets.get(band, 0))
+        for band, (start, after) in enumerate(zip(starts, starts[1:]))
+    ]
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()  # copies in one task are indexed once
@@ -157,7 +211,7 @@ def _key_rows(docs: DataFrame, text: str, size: int, limit: Threshold, band_sets
                 band = int(np.searchsorted(starts, len(shingles), side="right")) - 1
                 lowest = int(np.searchsorted(starts, limit.least_partner(len(shingles)), side="right")) - 1
                 for b in range(lowest, band + 1):
-                    keys.append(set_keys(shingles, b, *plan[b]).astype(np.int64))
+                    keys.append(set_keys(shingles, b, plan[b], shared.value).astype(np.int64))
                     nodes.append(np.full(len(keys[-1]), node))
             if keys:
                 yield pd.DataFrame({"key": np.concatenate(keys), "node": np.concatenate(nodes)})
@@ -188,7 +242,8 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _candidate_links(keys: DataFrame) -> DataFrame:
     """Links that join all nodes sharing a key. Sorting by key and node over
-    the cluster also splits a key that most rows have."""
+    the cluster also splits a key that most rows have. Spark reads the rows
+    twice for that, which takes less room than storing them."""
     found = stage(
         keys.repartitionByRange("key", "node")
         .sortWithinPartitions("key", "node")
@@ -267,8 +322,8 @@ def similar_sets(
     starts = band_starts(largest)
     band = F.expr(f"size(filter(array({','.join(map(str, starts))}), s -> s <= n_shingles)) - 1")
     band_sets = {r["band"]: r["count"] for r in nodes.groupBy(band.alias("band")).count().collect()}
-    keys = stage(_key_rows(docs, text, size, limit, band_sets, largest))
-    families = connected_components(_candidate_links(keys), "node", "other")
+    candidates = _candidate_links(_key_rows(docs, text, size, limit, band_sets, largest))
+    families = connected_components(candidates, "node", "other")
     heads = families.select(F.col("component").alias("node"), "component").distinct()
     members, seen = stage_measured(
         families.unionByName(heads).join(nodes, "node").withColumnRenamed("component", "family"),

@@ -60,17 +60,18 @@ def test_near_copies_of_an_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("crowd", [10, 10**12])
-def test_linked_sets_share_a_key_under_either_allocation(crowd):
-    rng, limit = np.random.default_rng(3), Threshold(9, 10)
+@pytest.mark.parametrize("num,crowd", [(9, 10), (9, 10**12), (7, 100)])
+def test_linked_sets_share_a_key_under_either_allocation(num, crowd):
+    rng, limit = np.random.default_rng(3), Threshold(num, 10)
     for smallest in (9, 40, 700):
         division = divide(smallest, limit.differences(smallest * 3 // 2), crowd)
         for _ in range(60):
             one = np.unique(rng.integers(0, 2**63, smallest, dtype=np.uint64))
             extra = rng.integers(0, 2**63, limit.differences(smallest), dtype=np.uint64)
             other = np.unique(np.concatenate([one, extra]))
-            assert np.intersect1d(set_keys(one, 4, division), set_keys(other, 4, division)).size
-    assert division.deletion == (crowd > 10)
+            for common in (one[:0], one[: smallest // 3], one):
+                assert np.intersect1d(*(set_keys(s, 4, division, common) for s in (one, other))).size
+    assert division.deletion == (num == 7)
 
 
 def test_spanning_links_connect_what_links_connect():
