@@ -69,9 +69,9 @@ def unmapped_asins(parsed: DataFrame, asin_sku_map: DataFrame) -> DataFrame:
     return parsed.select("asin").distinct().join(sku_map(asin_sku_map).select("asin"), "asin", "left_anti")
 
 
-def skus_without_product(net: DataFrame, lookup: DataFrame) -> DataFrame:
-    """SKUs with daily net Amazon sales but no complete product row."""
-    return net.select("sku").distinct().join(complete_products(lookup).select("sku"), "sku", "left_anti")
+def skus_without_product(sold: DataFrame, lookup: DataFrame) -> DataFrame:
+    """SKUs of ``sold`` without a complete product row."""
+    return sold.select("sku").distinct().join(complete_products(lookup).select("sku"), "sku", "left_anti")
 
 
 def data_quality_counts(

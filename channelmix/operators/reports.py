@@ -240,3 +240,13 @@ def channel_revenue(summary: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.countDistinct("sku").alias("skus"),
     )
+
+
+def scenario_totals(summaries: DataFrame) -> DataFrame:
+    """Units and revenue per scenario, country, month and sales type; null
+    measures count as 0, as in the summary."""
+    return (
+        summaries.fillna(0.0, subset=["sales_qty", "revenue"])
+        .groupBy("limit_pct", "country", "year", "month", "sales_type")
+        .agg(F.sum("sales_qty").alias("sales_qty"), F.sum("revenue").alias("revenue"))
+    )

@@ -1,8 +1,9 @@
 """The attribution job as one lazy plan.
 
 ``AttributionJob`` builds each intermediate table once, on first use, from
-the operators in :mod:`channelmix.operators`. Nothing runs until an output
-is written or collected. The flow is::
+the operators in :mod:`channelmix.operators`. Tables that several outputs
+read are checkpointed as the plan is built; the rest runs when an output is
+written or collected. The flow is::
 
     order_lines -> parse -> map listings -> Amazon / non-Amazon daily sales
                                          -> liquidation daily sales
@@ -16,11 +17,26 @@ is written or collected. The flow is::
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
-
-from channelmix.operators import ads, attribution, daily, history, liquidation, orders, products, quality, reports, stock
+from pyspark.sql import functions as F
+
+from channelmix.operators import (
+    ads,
+    attribution,
+    daily,
+    demand,
+    history,
+    liquidation,
+    orders,
+    products,
+    quality,
+    reconciliation,
+    reports,
+    stock,
+)
 from channelmix.plans.inputs import Inputs
 from channelmix.sources.exports import read_ppc_workbooks, read_stockouts
 
@@ -60,6 +76,15 @@ class AttributionJob:
             return df.sparkSession.read.parquet(path)
         return df.checkpoint(eager=True)
 
+    def with_price_rules(self, price_rules: DataFrame) -> AttributionJob:
+        """The same run under other liquidation rules. Tables that the rules
+        don't touch are taken over, not built again."""
+        inputs = replace(self.inputs, price_rules=price_rules)
+        other = AttributionJob(inputs, self.positional, self.reuse, self.reuse_mode)
+        for name in ("listing_day_prices", "product_lookup", "ppc_by_product_group", "stockouts_by_sku"):
+            other.__dict__[name] = getattr(self, name)
+        return other
+
     # -- orders ---------------------------------------------------------
     @cached_property
     def parsed_orders(self) -> DataFrame:
@@ -152,7 +177,7 @@ class AttributionJob:
 
     @cached_property
     def ppc_by_product_group(self) -> DataFrame:
-        return ads.ppc_by_product_group(self.ppc_enriched)
+        return self._shared(ads.ppc_by_product_group(self.ppc_enriched))
 
     # -- stock-outs -----------------------------------------------------
     @cached_property
@@ -313,7 +338,32 @@ class AttributionJob:
     def channel_revenue(self) -> DataFrame:
         return reports.channel_revenue(self.sales_summary)
 
+    @cached_property
+    def stockout_adjusted_units(self) -> DataFrame:
+        return self._shared(demand.stockout_adjusted_units(self.monthly_net_sales, self.stockouts_by_sku))
+
+    def liquidation_limit_scenarios(self, percents: tuple[int, ...]) -> DataFrame:
+        """Units and revenue per country, month and sales type if every
+        liquidation limit were each of ``percents``."""
+        rules, parts = self.inputs.price_rules, []
+        for percent in percents:
+            job = self.with_price_rules(rules.withColumn("liquidation_limit", F.lit(percent / 100)))
+            parts.append(job.rule_dependent_summary.select(F.lit(percent).alias("limit_pct"), "*"))
+        return reports.scenario_totals(reduce(DataFrame.unionByName, parts))
+
+    @cached_property
+    def rule_dependent_summary(self) -> DataFrame:
+        """The summary's liquidation, ad-driven and organic rows."""
+        return reports.union_sales_types(self.summary_liquidations, self.summary_reallocated)
+
     # -- rejected rows --------------------------------------------------
+    @cached_property
+    def order_line_reconciliation(self) -> DataFrame:
+        inputs = self.inputs
+        return reconciliation.reconcile(
+            reconciliation.line_outcomes(inputs.order_lines, inputs.asin_sku_map, self.product_lookup, self.price_limits)
+        )
+
     @cached_property
     def orders_without_price(self) -> DataFrame:
         return quality.orders_without_price(self.inputs.order_lines)
@@ -326,9 +376,16 @@ class AttributionJob:
     def unmapped_asins(self) -> DataFrame:
         return quality.unmapped_asins(self.parsed_orders, self.inputs.asin_sku_map)
 
+    @cached_property
+    def amazon_skus(self) -> DataFrame:
+        """SKUs with daily Amazon sales. Netting changes units, never the
+        SKUs, so their listings are enough."""
+        listings = self.listing_day_prices.where(~F.col("non_amazon")).select("asin").distinct()
+        return products.map_asin_to_sku(listings, self.inputs.asin_sku_map)
+
     @cached_property
     def skus_without_product(self) -> DataFrame:
-        return quality.skus_without_product(self.net_of_promotions, self.product_lookup)
+        return quality.skus_without_product(self.amazon_skus, self.product_lookup)
 
     @cached_property
     def orders_without_limit(self) -> DataFrame:

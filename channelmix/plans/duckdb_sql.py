@@ -337,6 +337,37 @@ generate_limits AS (
   FROM sku_products p,
        (SELECT CAST(DATE '2020-06-15' + to_months(CAST(k AS INTEGER)) AS DATE) AS m FROM range(0, 40) r(k)) months
   WHERE m < DATE '2021-03-01'),
+stockout_adjusted_units AS (
+  SELECT sku, marketplace, year, month, product_sum, out_days AS out_of_stock_days, in_days AS in_stock_days,
+         CASE WHEN in_days > 0 THEN product_sum * month_days / in_days END AS adjusted_units
+  FROM (SELECT *, greatest(0.0, least(month_days, month_days - out_days)) AS in_days
+        FROM (SELECT n.*, COALESCE(s.out_of_stock_days, 0.0) AS out_days,
+                     CAST(day(last_day({_first_of_month('n.year', 'n.month')})) AS DOUBLE) AS month_days
+              FROM monthly_net_sales n
+              LEFT JOIN stock_sku s ON s.sku = n.sku AND s.marketplace = n.marketplace
+                                    AND s.year = n.year AND s.month = n.month))),
+line_facts AS (
+  SELECT market_place AS marketplace, order_item_id, exported_at, source_file, file_row, asin, sales_channel, qty,
+         {_money('price')} AS price_num, {_money('customer_pays')} AS pays_num, {_order_day('order_date')} AS sale_date
+  FROM order_lines),
+line_outcomes AS (
+  SELECT marketplace, {_calendar('sale_date')}, COALESCE(qty, 0) AS units,
+         row_number() OVER (PARTITION BY order_item_id ORDER BY exported_at DESC, source_file, file_row) = 1 AS newest,
+         CASE WHEN price_num IS NULL THEN 'no price'
+              WHEN pays_num IS NULL THEN 'no customer pays'
+              WHEN COALESCE(qty, 0) = 0 THEN 'no unit price'
+              WHEN asin NOT IN (SELECT asin FROM sku_map) THEN 'unmapped'
+              WHEN asin NOT IN (SELECT asin FROM sku_map JOIN complete USING (sku)) THEN 'no product'
+              WHEN sales_channel = 'Non-Amazon' THEN 'non-amazon'
+              WHEN EXISTS (SELECT 1 FROM sku_map m JOIN price_limits l ON l.sku = m.sku
+                           WHERE m.asin = f.asin AND l.year = year(f.sale_date) AND l.month = strftime(f.sale_date, '%B')
+                             AND f.price_num / f.qty <= l.price_limit) THEN 'liquidation'
+              ELSE 'amazon' END AS outcome
+  FROM line_facts f),
+order_line_reconciliation AS (
+  SELECT marketplace, year, month, outcome, count(*) AS lines, sum(units) AS units,
+         count(*) FILTER (newest) AS latest_lines, COALESCE(sum(units) FILTER (newest), 0) AS latest_units
+  FROM line_outcomes GROUP BY ALL),
 limit_generation AS (
   SELECT p.sku, CAST(year(m) AS INTEGER) AS year, strftime(m, '%B') AS month,
          29.97 AS normal_price, 0.2 AS liquidation_limit
@@ -424,6 +455,8 @@ _COLUMNS = {
     "skus_without_product": "*",
     "data_quality_counts": "*",
     "generate_limits": "*",
+    "stockout_adjusted_units": "*",
+    "order_line_reconciliation": "*",
     "limit_generation": "*",
     "incremental_order_ingest": "*",
     "order_lines_latest": "*",

@@ -8,15 +8,24 @@ is collected. They are thin: all work lives in the operators and in
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmix.operators import history, liquidation, orders, stock
+from channelmix.operators import demand, history, liquidation, orders, stock
 from channelmix.plans.attribution_job import AttributionJob
 from channelmix.plans.inputs import Inputs
 from channelmix.schemas import INPUT_TABS
 from channelmix.sources import exports
+from channelmix.sources.file_tables import ad_orders_from_files, order_lines_from_files
 from channelmix.sources.tables import input_table_report, load_table
 
+log = logging.getLogger(__name__)
+
+#: First month of the demand forecast.
+FORECAST_FROM = dt.date(2020, 7, 1)
+
 
 def _job(spark: SparkSession, folder: str, positional: bool = False) -> AttributionJob:
     return AttributionJob(Inputs.load(spark, folder), positional=positional)
@@ -255,6 +264,39 @@ def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).channel_revenue
 
 
+# -- demand and scenarios ---------------------------------------------------
+def stockout_adjusted_units(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).stockout_adjusted_units
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """July to December 2020 from earlier months; the log tells its hold-out
+    error beside those of two plain forecasts."""
+    adjusted = _job(spark, folder).stockout_adjusted_units
+    forecast = demand.demand_forecast(adjusted, FORECAST_FROM)
+    log.warning("squared forecast errors: %s", demand.forecast_errors(adjusted, forecast, FORECAST_FROM).first().asDict())
+    return forecast
+
+
+def demand_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast's hold-out error beside those of two plain forecasts."""
+    adjusted = _job(spark, folder).stockout_adjusted_units
+    return demand.forecast_errors(adjusted, demand.demand_forecast(adjusted, FORECAST_FROM), FORECAST_FROM)
+
+
+def liquidation_limit_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).liquidation_limit_scenarios((10, 20, 30, 40, 50))
+
+
+# -- delivered files --------------------------------------------------------
+def order_exports_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return order_lines_from_files(_table(spark, folder, "order_export_files"))
+
+
+def ad_workbooks_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ad_orders_from_files(_table(spark, folder, "ad_workbook_files"))
+
+
 # -- rejected rows ----------------------------------------------------------
 def orders_without_price(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).orders_without_price
@@ -276,6 +318,10 @@ def orders_without_limit(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).orders_without_limit
 
 
+def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).order_line_reconciliation
+
+
 def data_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).data_quality_counts
 

@@ -18,6 +18,8 @@ from xml.etree import ElementTree
 
 import pandas as pd
 
+from channelmix.schemas import MissingColumnsError
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -48,11 +50,16 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _rich_text(item: ElementTree.Element) -> str:
+    """The text of an item, plain or in runs; reading hints (``rPh``) aren't part of it."""
+    return "".join(t.text or "" for t in item.findall("m:t", _NS) + item.findall("m:r/m:t", _NS))
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
     root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_rich_text(si) for si in root.findall("m:si", _NS)]
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[int]:
@@ -86,7 +93,7 @@ def sheet_rows(content: bytes) -> list[list[object]]:
             kind = cell.get("t", "n")
             v = cell.find("m:v", _NS)
             if kind == "inlineStr":
-                values[col] = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+                values[col] = _rich_text(cell.find("m:is", _NS))
             elif v is None or v.text is None:
                 continue
             elif kind == "s":
@@ -129,14 +136,15 @@ def _number(v: object) -> float | None:
         return None
 
 
-def workbook_frame(path: str, content: bytes) -> pd.DataFrame:
-    """One workbook's first sheet in the ad-order layout. The first row is
-    the header; the leading index column is kept as ``unnamed_0``."""
+def workbook_frame(name: str, content: bytes) -> pd.DataFrame:
+    """The first sheet of the workbook ``name`` in the ad-order layout. The
+    first row is the header; the leading index column is kept as ``unnamed_0``.
+    A sheet without a needed column fails by name."""
     rows = sheet_rows(content)
-    name = unquote(path.rsplit("/", 1)[-1])
-    if not rows:
-        return pd.DataFrame(columns=["source_file", "unnamed_0", "date", "year", "month", "day", "market_place", "asin", "ppc_orders"])
-    header = [_key(h) if h is not None else "" for h in rows[0]]
+    header = [_key(h) if h is not None else "" for h in rows[0]] if rows else []
+    needed = ["market_place", "asin", "ppc_orders"] + ([] if "date" in header else ["year", "month", "day"])
+    if missing := [c for c in needed if c not in header]:
+        raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
     body = rows[1:]
 
     def column(key: str) -> list[object]:
@@ -165,4 +173,4 @@ def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (path, content) rows to ad-order rows."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield workbook_frame(path, bytes(content))
+            yield workbook_frame(unquote(path.rsplit("/", 1)[-1]), bytes(content))
