@@ -1,20 +1,18 @@
 """Daily sales per SKU, market and day, and their netting.
 
-Two ways to reach the daily tables are offered. ``daily_sales`` aggregates
-mapped order lines directly. ``daily_channel_sales`` is what the attribution
-job uses: it first reduces order lines to one row per listing, market, day
-and channel (and, for liquidations, unit price) before joining the maps, so
-the joins and shuffles carry daily rows instead of order lines and a hot
-listing is collapsed by the map-side partial aggregate before any exchange.
-Means are carried as (sum, count) pairs so the result equals the plain mean
-over order lines, every line (and every map fan-out) counting once.
+``daily_sales`` aggregates mapped order lines of one kind. ``daily_totals`` is
+what the attribution job uses: one map join, one rule join and one aggregate
+give Amazon, non-Amazon and liquidation sales side by side. Its partial sums
+are taken before the shuffle, so a hot listing's days are combined on each
+executor. Means are carried as sums and counts, every line (and every map
+fan-out) counting once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import month_name, month_number
-from channelmix.operators.liquidation import usable_limits
+from channelmix.functions import month_name
+from channelmix.operators.liquidation import monthly_limits
 from channelmix.operators.orders import is_non_amazon
 from channelmix.operators.products import sku_map
 from channelmix.schemas import DAILY_COLUMNS
@@ -47,58 +45,77 @@ def listing_day_prices(parsed: DataFrame) -> DataFrame:
     """Clean order lines reduced to one row per listing, market, day,
     channel class and unit price, with the line count and units.
 
-    This is the only pass over order lines that the daily tables need; the
-    partial aggregate runs before the shuffle, so a hot listing is collapsed
-    on each executor."""
+    Worth its shuffle only where several runs read the result, such as
+    runs under different liquidation rules."""
     return parsed.groupBy(
         "asin", "marketplace", "sale_date", is_non_amazon().alias("non_amazon"), "unit_price"
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q"))
 
 
-def _daily_from_prices(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*DAY_KEY).agg(
-        F.sum("q").alias("qty"), (F.sum(F.col("unit_price") * F.col("n")) / F.sum("n")).alias("unit_price")
+def order_line_prices(parsed: DataFrame) -> DataFrame:
+    """Clean order lines in the layout of ``listing_day_prices``, unreduced."""
+    return parsed.select(
+        "asin",
+        "marketplace",
+        "sale_date",
+        is_non_amazon().alias("non_amazon"),
+        "unit_price",
+        F.lit(1).cast("bigint").alias("n"),
+        F.col("qty").alias("q"),
     )
 
 
-def daily_channel_sales(prices: DataFrame, asin_sku_map: DataFrame, limits: DataFrame) -> dict[str, DataFrame]:
-    """Daily Amazon, non-Amazon and liquidation sales from
-    ``listing_day_prices``.
-
-    Returns ``{"amazon", "non_amazon", "liquidation"}``, each with the daily
-    columns. Equal to ``daily_sales`` over the row-level order tables."""
-    mapped = prices.join(sku_map(asin_sku_map), "asin", "inner")
-    by_channel = mapped.groupBy(*DAY_KEY, "non_amazon").agg(
-        F.sum("q").alias("qty"), (F.sum(F.col("unit_price") * F.col("n")) / F.sum("n")).alias("unit_price")
-    )
-    amazon = _with_calendar(by_channel.where(~F.col("non_amazon")))
-    non_amazon = _with_calendar(by_channel.where(F.col("non_amazon")))
+def daily_totals(prices: DataFrame, asin_sku_map: DataFrame, limits: DataFrame) -> DataFrame:
+    """Units, mean unit price and line count of each kind of sale per SKU,
+    market and day, in columns ``<kind>_qty``, ``<kind>_price`` and
+    ``<kind>_lines`` for the kinds amazon, non_amazon and liquidation.
 
-    rules = usable_limits(limits)
-    priced = mapped.where(~F.col("non_amazon")).withColumns(
+    ``prices`` holds single lines (``order_line_prices``) or lines already
+    reduced (``listing_day_prices``). An Amazon line counts as a liquidation
+    once for every rule of its month whose limit it meets."""
+    mapped = prices.join(sku_map(asin_sku_map), "asin", "inner").withColumns(
         {"year": F.year("sale_date"), "month": month_name("sale_date")}
     )
-    cond = [
-        priced["sku"] == rules["sku"],
-        priced["year"] == rules["year"],
-        priced["month"] == rules["month"],
-        priced["unit_price"] <= rules["price_limit"],
-    ]
-    liq = priced.join(rules, cond, "inner").select(priced["sku"], "marketplace", "sale_date", priced["unit_price"], "n", "q")
-    return {"amazon": amazon, "non_amazon": non_amazon, "liquidation": _with_calendar(_daily_from_prices(liq))}
+    met = F.aggregate(
+        F.filter("limits", lambda rule: F.col("unit_price") <= rule["price_limit"]),
+        F.lit(0).cast("bigint"),
+        lambda total, rule: total + rule["rules"],
+    )
+    lines = mapped.join(monthly_limits(limits), ["sku", "year", "month"], "left").select(
+        *DAY_KEY, "non_amazon", "unit_price", "n", "q", F.coalesce(met, F.lit(0)).alias("met")
+    )
+    kinds = {
+        "amazon": (~F.col("non_amazon"), F.lit(1)),
+        "non_amazon": (F.col("non_amazon"), F.lit(1)),
+        "liquidation": (~F.col("non_amazon") & (F.col("met") > 0), F.col("met")),
+    }
+    sums = []
+    for kind, (belongs, times) in kinds.items():
+        sums += [
+            F.sum(F.when(belongs, F.col("q") * times)).alias(f"{kind}_qty"),
+            F.sum(F.when(belongs, F.col("unit_price") * F.col("n") * times)).alias(f"{kind}_price"),
+            F.sum(F.when(belongs, F.col("n") * times)).alias(f"{kind}_lines"),
+        ]
+    totals = lines.groupBy(*DAY_KEY).agg(*sums)
+    return totals.withColumns({f"{kind}_price": F.col(f"{kind}_price") / F.col(f"{kind}_lines") for kind in kinds})
+
+
+def sales_of_kind(totals: DataFrame, kind: str) -> DataFrame:
+    """The daily sales of one kind from ``daily_totals``."""
+    rows = totals.where(F.col(f"{kind}_lines") > 0)
+    return _with_calendar(
+        rows.select(*DAY_KEY, F.col(f"{kind}_qty").alias("qty"), F.col(f"{kind}_price").alias("unit_price"))
+    )
 
 
-def net_of_liquidations(amazon_daily: DataFrame, liquidation_daily: DataFrame) -> DataFrame:
-    """Amazon units minus the same day's liquidation units.
+def net_of_liquidations(totals: DataFrame) -> DataFrame:
+    """Amazon units minus the same day's liquidation units, from
+    ``daily_totals``.
 
     The unit price stays the Amazon daily mean (liquidations included);
     rows netting to zero or below are kept."""
-    liq = liquidation_daily.select(*DAY_KEY, F.col("qty").alias("liq_qty"))
-    return (
-        amazon_daily.join(liq, list(DAY_KEY), "left")
-        .withColumn("qty", F.col("qty") - F.coalesce("liq_qty", F.lit(0.0)))
-        .select(*DAILY_COLUMNS)
-    )
+    left = F.col("amazon_qty") - F.coalesce("liquidation_qty", F.lit(0.0))
+    return sales_of_kind(totals.withColumn("amazon_qty", left), "amazon")
 
 
 def promotion_units(history: DataFrame) -> DataFrame:
@@ -113,46 +130,6 @@ def promotion_units(history: DataFrame) -> DataFrame:
     )
 
 
-def net_amazon_units(amazon_daily: DataFrame, liquidation_daily: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Amazon units net of the day's liquidation and promotion units, in one
-    aggregate instead of two joins.
-
-    Amazon rows, negated liquidation rows and negated promotion sums are
-    stacked and summed per SKU, market and day; only days that have Amazon
-    sales are kept, with the Amazon mean unit price. Equal to
-    ``net_of_promotions(net_of_liquidations(...), ...)``: a promotion day
-    that names no valid calendar date cannot match a sales day."""
-    promo = promotion_units(promotions).select(
-        "sku",
-        "marketplace",
-        F.try_to_date(
-            F.format_string("%04d-%02d-%02d", F.col("year"), month_number("month"), F.col("day")), "yyyy-MM-dd"
-        ).alias("sale_date"),
-        (-F.col("promo_qty")).alias("qty"),
-        F.lit(None).cast("double").alias("unit_price"),
-        F.lit(False).alias("is_amazon"),
-    )
-    stacked = (
-        amazon_daily.select(*DAY_KEY, "qty", "unit_price", F.lit(True).alias("is_amazon"))
-        .unionByName(
-            liquidation_daily.select(
-                *DAY_KEY, (-F.col("qty")).alias("qty"), F.lit(None).cast("double").alias("unit_price"), F.lit(False).alias("is_amazon")
-            )
-        )
-        .unionByName(promo.where(F.col("sale_date").isNotNull()))
-    )
-    net = (
-        stacked.groupBy(*DAY_KEY)
-        .agg(
-            F.max("is_amazon").alias("is_amazon"),
-            F.sum("qty").alias("qty"),
-            F.max("unit_price").alias("unit_price"),
-        )
-        .where(F.col("is_amazon"))
-    )
-    return _with_calendar(net)
-
-
 def net_of_promotions(net_liquidations: DataFrame, promotions: DataFrame) -> DataFrame:
     """Liquidation-netted units minus the day's promotion units (may go
     negative). Promotions on days without Amazon sales are ignored."""

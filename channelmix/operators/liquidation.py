@@ -37,6 +37,13 @@ def usable_limits(limits: DataFrame) -> DataFrame:
     return limits.where(F.col("price_limit").isNotNull()).select("sku", "year", "month", "price_limit")
 
 
+def monthly_limits(limits: DataFrame) -> DataFrame:
+    """One row per SKU and month with its price limits, ``limits``: an array
+    of (price_limit, rules), ``rules`` being how many rule rows set that limit."""
+    same = usable_limits(limits).groupBy("sku", "year", "month", "price_limit").agg(F.count(F.lit(1)).alias("rules"))
+    return same.groupBy("sku", "year", "month").agg(F.collect_list(F.struct("price_limit", "rules")).alias("limits"))
+
+
 def liquidation_orders(amazon: DataFrame, limits: DataFrame) -> DataFrame:
     """Amazon lines priced at or below their SKU's limit for the month.
 

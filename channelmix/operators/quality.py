@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.functions import money
+from channelmix.operators.liquidation import usable_limits
+from channelmix.operators.orders import is_non_amazon
 from channelmix.operators.products import complete_products, sku_map
 
 RAW_COLUMNS = (
@@ -64,6 +66,19 @@ def orders_without_unit_price(order_lines: DataFrame) -> DataFrame:
     return _raw(order_lines).where(_no_unit_price())
 
 
+def listing_months(parsed: DataFrame) -> DataFrame:
+    """Clean order lines counted per listing, channel class and month."""
+    return parsed.groupBy("asin", is_non_amazon().alias("non_amazon"), "year", "month").agg(F.count(F.lit(1)).alias("n"))
+
+
+def lines_without_limit(months: DataFrame, limits: DataFrame) -> DataFrame:
+    """How many Amazon lines, counted per SKU and month in ``months``, have no
+    usable liquidation rule; one row."""
+    keys = usable_limits(limits).select("sku", "year", "month")
+    left = months.join(keys, ["sku", "year", "month"], "left_anti")
+    return left.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"))
+
+
 def unmapped_asins(parsed: DataFrame, asin_sku_map: DataFrame) -> DataFrame:
     """Distinct listing ids of clean order lines that have no SKU."""
     return parsed.select("asin").distinct().join(sku_map(asin_sku_map).select("asin"), "asin", "left_anti")
@@ -75,11 +90,12 @@ def skus_without_product(sold: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def data_quality_counts(
-    order_lines: DataFrame, unmapped: DataFrame, without_product: DataFrame, without_limit: DataFrame
+    order_lines: DataFrame, unmapped: DataFrame, without_product: DataFrame, lines_without_limit: DataFrame
 ) -> DataFrame:
     """Row count of each rejected-row list, all five always present.
 
-    The two order-line checks share one scan with conditional counts."""
+    ``lines_without_limit`` is already a count. The two order-line checks
+    share one scan with conditional counts."""
     lines = order_lines.agg(
         F.count_if(_no_price()).alias("orders_without_price"),
         F.count_if(_no_unit_price()).alias("orders_without_unit_price"),
@@ -89,9 +105,9 @@ def data_quality_counts(
     for name, rows in (
         ("unmapped_asins", unmapped),
         ("skus_without_product", without_product),
-        ("orders_without_limit", without_limit),
     ):
         parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("check_name"), "row_count"))
+    parts.append(lines_without_limit.select(F.lit("orders_without_limit").alias("check_name"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

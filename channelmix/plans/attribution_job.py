@@ -17,6 +17,7 @@ written or collected. The flow is::
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import cached_property, reduce
 
@@ -40,6 +41,8 @@ from channelmix.operators import (
 from channelmix.plans.inputs import Inputs
 from channelmix.sources.exports import read_ppc_workbooks, read_stockouts
 
+log = logging.getLogger(__name__)
+
 
 class AttributionJob:
     """All tables of one attribution run over ``inputs``.
@@ -47,12 +50,10 @@ class AttributionJob:
     ``positional=True`` hands out smoothed shares by row position across
     markets, reproducing the figures of the original spreadsheet job."""
 
-    def __init__(self, inputs: Inputs, positional: bool = False, reuse: bool = True, reuse_mode: str = "checkpoint"):
+    def __init__(self, inputs: Inputs, positional: bool = False, reuse: bool = True):
         self.inputs = inputs
         self.positional = positional
         self.reuse = reuse
-        self.reuse_mode = reuse_mode
-        self._staged = 0
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Materialize a table that several outputs read.
@@ -62,25 +63,20 @@ class AttributionJob:
         inputs) once per consumer. A reliable checkpoint writes it once to
         the shared checkpoint folder and cuts the lineage, so a lost
         executor costs a re-read rather than a recomputation.
-        ``reuse_mode="parquet"`` writes a Parquet table in the shared folder
-        instead, which later scans can prune by column and size for
-        broadcast planning. Without a checkpoint folder the plan stays lazy."""
-        if not self.reuse or not df.sparkSession.sparkContext.getCheckpointDir():
+        Without a checkpoint folder the plan stays lazy, with a warning."""
+        if not self.reuse:
+            return df
+        if not df.sparkSession.sparkContext.getCheckpointDir():
+            log.warning("no checkpoint folder is set: shared tables are computed once per output")
             return df
-        if self.reuse_mode == "parquet":
-            from channelmix.storage import new_run_id, shared_folder
-
-            self._staged += 1
-            path = f"{shared_folder(df.sparkSession)}/channelmix/work/{new_run_id()}-{self._staged}"
-            df.write.parquet(path)
-            return df.sparkSession.read.parquet(path)
         return df.checkpoint(eager=True)
 
     def with_price_rules(self, price_rules: DataFrame) -> AttributionJob:
         """The same run under other liquidation rules. Tables that the rules
         don't touch are taken over, not built again."""
         inputs = replace(self.inputs, price_rules=price_rules)
-        other = AttributionJob(inputs, self.positional, self.reuse, self.reuse_mode)
+        other = AttributionJob(inputs, self.positional, self.reuse)
+        other.__dict__["order_line_prices"] = self.listing_day_prices
         for name in ("listing_day_prices", "product_lookup", "ppc_by_product_group", "stockouts_by_sku"):
             other.__dict__[name] = getattr(self, name)
         return other
@@ -115,20 +111,24 @@ class AttributionJob:
         return self._shared(daily.listing_day_prices(self.parsed_orders))
 
     @cached_property
-    def _daily(self) -> dict[str, DataFrame]:
-        return daily.daily_channel_sales(self.listing_day_prices, self.inputs.asin_sku_map, self.price_limits)
+    def order_line_prices(self) -> DataFrame:
+        return daily.order_line_prices(self.parsed_orders)
+
+    @cached_property
+    def daily_totals(self) -> DataFrame:
+        return self._shared(daily.daily_totals(self.order_line_prices, self.inputs.asin_sku_map, self.price_limits))
 
     @cached_property
     def daily_amazon_sales(self) -> DataFrame:
-        return self._daily["amazon"]
+        return daily.sales_of_kind(self.daily_totals, "amazon")
 
     @cached_property
     def daily_non_amazon_sales(self) -> DataFrame:
-        return self._daily["non_amazon"]
+        return daily.sales_of_kind(self.daily_totals, "non_amazon")
 
     @cached_property
     def daily_liquidation_sales(self) -> DataFrame:
-        return self._daily["liquidation"]
+        return daily.sales_of_kind(self.daily_totals, "liquidation")
 
     # -- history --------------------------------------------------------
     @cached_property
@@ -146,11 +146,11 @@ class AttributionJob:
     # -- netting --------------------------------------------------------
     @cached_property
     def net_of_liquidations(self) -> DataFrame:
-        return daily.net_of_liquidations(self.daily_amazon_sales, self.daily_liquidation_sales)
+        return daily.net_of_liquidations(self.daily_totals)
 
     @cached_property
     def net_of_promotions(self) -> DataFrame:
-        return daily.net_amazon_units(self.daily_amazon_sales, self.daily_liquidation_sales, self.promotions)
+        return daily.net_of_promotions(self.net_of_liquidations, self.promotions)
 
     # -- products -------------------------------------------------------
     @cached_property
@@ -374,18 +374,21 @@ class AttributionJob:
 
     @cached_property
     def unmapped_asins(self) -> DataFrame:
-        return quality.unmapped_asins(self.parsed_orders, self.inputs.asin_sku_map)
+        return quality.unmapped_asins(self.listing_months, self.inputs.asin_sku_map)
+
+    @cached_property
+    def listing_months(self) -> DataFrame:
+        return self._shared(quality.listing_months(self.parsed_orders))
 
     @cached_property
-    def amazon_skus(self) -> DataFrame:
-        """SKUs with daily Amazon sales. Netting changes units, never the
-        SKUs, so their listings are enough."""
-        listings = self.listing_day_prices.where(~F.col("non_amazon")).select("asin").distinct()
-        return products.map_asin_to_sku(listings, self.inputs.asin_sku_map)
+    def amazon_months(self) -> DataFrame:
+        """Line counts per SKU and month with Amazon sales. Netting changes
+        units, never the SKUs."""
+        return products.map_asin_to_sku(self.listing_months.where(~F.col("non_amazon")), self.inputs.asin_sku_map)
 
     @cached_property
     def skus_without_product(self) -> DataFrame:
-        return quality.skus_without_product(self.amazon_skus, self.product_lookup)
+        return quality.skus_without_product(self.amazon_months, self.product_lookup)
 
     @cached_property
     def orders_without_limit(self) -> DataFrame:
@@ -394,7 +397,10 @@ class AttributionJob:
     @cached_property
     def data_quality_counts(self) -> DataFrame:
         return quality.data_quality_counts(
-            self.inputs.order_lines, self.unmapped_asins, self.skus_without_product, self.orders_without_limit
+            self.inputs.order_lines,
+            self.unmapped_asins,
+            self.skus_without_product,
+            quality.lines_without_limit(self.amazon_months, self.price_limits),
         )
 
     # -- published tables -----------------------------------------------

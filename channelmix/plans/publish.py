@@ -14,6 +14,8 @@ the version of every year, so readers see all of a refresh or nothing of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from channelmix.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from channelmix.sources.tables import load_table
 from channelmix.storage import job_folder, new_run_id
 
+#: Tables written at a time; their small last stages share the cluster.
+WRITERS = 4
+
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -47,7 +52,12 @@ def publish_tables(
     ``fmt`` is ``parquet`` or ``csv`` (with a header line, for spreadsheet
     users). Returns the run's manifest rows: ``table_name``, ``row_count``."""
     run_id = run_id or new_run_id()
-    counts = [(name, _write_counted(df, f"{out}/runs/{run_id}/{name}", fmt)) for name, df in tables.items()]
+
+    def write(name: str) -> tuple[str, int]:
+        return name, _write_counted(tables[name], f"{out}/runs/{run_id}/{name}", fmt)
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        counts = list(pool.map(write, tables))
     spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out}/manifest/run_id={run_id}"
     )
@@ -82,7 +92,7 @@ def run_reports(spark: SparkSession, inputs: Inputs, out: str, positional: bool
     """Run the whole attribution job and publish its nine tables.
 
     The job materializes the tables several outputs share (the reduced
-    order lines, monthly net sales, the reallocation, per-SKU stock-outs),
+    daily totals, monthly net sales, the reallocation, per-SKU stock-outs),
     so the order export is scanned once per run."""
     job = AttributionJob(inputs, positional=positional, reuse=True)
     return publish_tables(spark, job.published_tables(), out)
@@ -95,6 +105,51 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports(spark, inputs, job_folder(spark, "reports", folder))
 
 
+def _published(spark: SparkSession, folder: str, table: str, positional: bool = False) -> DataFrame:
+    """Compute one table of :class:`AttributionJob` over ``folder``, let it
+    replace its published version, and return it as published."""
+    out = job_folder(spark, "positional" if positional else "tables", folder) + f"/{table}"
+    job = AttributionJob(Inputs.load(spark, folder), positional=positional)
+    publish_tables(spark, {table: getattr(job, table)}, out)
+    return read_published(spark, out, table)
+
+
+def daily_amazon_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "daily_amazon_report")
+
+
+def daily_liquidation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "daily_liquidation_report")
+
+
+def daily_non_amazon_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "daily_non_amazon_report")
+
+
+def total_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "total_daily_sales")
+
+
+def ppc_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "ppc_report")
+
+
+def organic_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "organic_report")
+
+
+def sku_share_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "sku_share_report")
+
+
+def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "sales_summary")
+
+
+def sales_summary_positional(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "sales_summary", positional=True)
+
+
 def publish_limits(limits: DataFrame, out: str) -> DataFrame:
     """Replace the liquidation rule table published under ``out``. The
     previous rules stay in force until the new ones are complete."""

@@ -42,7 +42,8 @@ def test_order_scan_is_pruned(job):
 
 
 def test_order_lines_combined_before_shuffle(job):
-    plan = _plan(job.listing_day_prices)
-    # partial aggregate, exchange, final aggregate
-    assert re.search(r"HashAggregate\(keys=.*functions=\[finalmerge|HashAggregate\(keys=\[[^\]]*\], functions=\[count", plan)
-    assert plan.count("HashAggregate") >= 2
+    """Lines are mapped, then partly summed, then shuffled, in that order."""
+    plan = _plan(job.daily_totals)
+    partial, shuffle = re.search(r"HashAggregate\(.*partial_sum", plan), re.search(r"Exchange hashpartitioning\(sku", plan)
+    assert shuffle and partial and shuffle.start() < partial.start()
+    assert plan.count("FileScan parquet") == 3  # order lines, listing map, rules
