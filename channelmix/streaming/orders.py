@@ -3,21 +3,22 @@ running daily Amazon sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix.operators.daily import DAY_KEY
 from channelmix.functions import month_name
 from channelmix.operators.orders import is_non_amazon, parse_orders, typed_order_lines
-from channelmix.operators.products import sku_map
+from channelmix.operators.products import map_asin_to_sku
 from channelmix.schemas import ORDER_LINES_SCHEMA
-from channelmix.streaming.changelog import latest_per_key, read_log, run_to_end, write_batch
+from channelmix.streaming.changelog import compact, read_log, run_to_end, write_batch
 
 TYPED_SCHEMA = (
     "source_file string, file_row bigint, order_item_id bigint, exported_at timestamp, sale_date date, "
     "year int, month string, day int, marketplace string, asin string, price double, customer_pays double, "
     "qty double, refunded string, sales_channel string"
 )
+STORED_SCHEMA = f"{TYPED_SCHEMA}, export_month string"
 LATEST_COLUMNS = (
     "order_item_id",
     "source_file",
@@ -45,26 +46,32 @@ def export_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8)
     )
 
 
+def _export_month() -> Column:
+    """The month in an export's file name, as ``yyyy-MM``; ``undated`` without one."""
+    month = F.regexp_extract("source_file", r"(\d{4}-\d{2})-\d{2}", 1)
+    return F.when(month != "", month).otherwise(F.lit("undated"))
+
+
 # -- typed ingest -----------------------------------------------------------
 def ingest_order_exports(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 8):
     """Append newly landed export rows to the typed order-line table.
 
     Each (source_file, file_row) is stored once: repeats inside a batch are
     dropped, and rows already stored by an earlier batch are skipped by an
-    anti-join limited to the batch's export files. Batches are stored in
-    per-file folders, so that lookup reads only those files' folders and its
-    cost does not grow with the table."""
+    anti-join. Batches are stored by the month in the export's file name, so
+    that join reads only the months of the batch's own exports. File sizes
+    follow the data (a rebalanced write), not the number of exports."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = typed_order_lines(batch).dropDuplicates(["source_file", "file_row"])
-        files = [r["source_file"] for r in rows.select("source_file").distinct().collect()]
+        months = [r[0] for r in batch.select(_export_month()).distinct().collect()]
         earlier = (
-            read_log(spark, table, TYPED_SCHEMA)
-            .where((F.col("batch_id") != batch_id) & F.col("source_file").isin(files))
+            read_log(spark, table, STORED_SCHEMA)
+            .where((F.col("batch_id") != batch_id) & F.col("export_month").isin(months))
             .select("source_file", "file_row")
         )
-        fresh = rows.join(earlier, ["source_file", "file_row"], "left_anti")
-        write_batch(fresh, table, batch_id, partition_by=("source_file",))
+        rows = typed_order_lines(batch).dropDuplicates(["source_file", "file_row"])
+        fresh = rows.join(earlier, ["source_file", "file_row"], "left_anti").withColumn("export_month", _export_month())
+        write_batch(fresh.hint("rebalance", "export_month"), table, batch_id, partition_by=("export_month",))
 
     query = (
         export_stream(spark, landing, files_per_trigger)
@@ -79,7 +86,7 @@ def ingest_order_exports(spark: SparkSession, landing: str, table: str, checkpoi
 def ingested_orders(spark: SparkSession, table: str) -> DataFrame:
     """The typed order-line table: one row per (source_file, file_row)."""
     columns = [c.split(" ")[0] for c in TYPED_SCHEMA.split(", ")]
-    return read_log(spark, table, TYPED_SCHEMA).select(*columns)
+    return read_log(spark, table, STORED_SCHEMA).select(*columns)
 
 
 # -- latest copy per order line ---------------------------------------------
@@ -107,17 +114,17 @@ def merge_latest_order_lines(spark: SparkSession, landing: str, table: str, chec
         .start()
     )
     run_to_end(query)
+    compact(spark, table, _latest_schema(spark), lambda log: _latest(log.drop("batch_id")))
 
 
 def latest_order_lines(spark: SparkSession, table: str) -> DataFrame:
     """Each order line once, as last exported."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _latest_schema(spark))
-    return _latest(read_log(spark, table, schema).drop("batch_id"))
+    return _latest(read_log(spark, table, _latest_schema(spark)).drop("batch_id"))
 
 
-def _latest_schema(spark: SparkSession):
-    typed = spark.createDataFrame([], TYPED_SCHEMA)
-    return [typed.schema[c] for c in LATEST_COLUMNS]
+def _latest_schema(spark: SparkSession) -> str:
+    typed = spark.createDataFrame([], TYPED_SCHEMA).schema
+    return ", ".join(f"{c} {typed[c].dataType.simpleString()}" for c in LATEST_COLUMNS)
 
 
 # -- running daily Amazon sales -----------------------------------------------
@@ -126,27 +133,35 @@ def stream_daily_amazon_sales(
 ):
     """Keep daily Amazon units and unit-price sums per SKU, market and day.
 
-    A streaming aggregation without a watermark: a line that arrives months
-    late still updates its day. The state holds one row per SKU, market and
-    day. Each batch writes the days it changed."""
-    rows = parse_orders(export_stream(spark, landing, files_per_trigger)).where(~is_non_amazon())
-    mapped = rows.join(sku_map(asin_sku_map), "asin", "inner")
-    running = mapped.groupBy(*DAY_KEY).agg(
-        F.sum("qty").alias("qty"), F.sum("unit_price").alias("price_sum"), F.count(F.lit(1)).alias("lines")
-    )
+    Sums add up, so each batch stores its own, reduced per listing before the
+    map join, and readers add them. No state is kept: a line that arrives
+    months late adds to its day like any other."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = parse_orders(batch).where(~is_non_amazon())
+        listings = lines.groupBy("asin", "marketplace", "sale_date").agg(
+            F.sum("qty").alias("qty"), F.sum("unit_price").alias("price_sum"), F.count(F.lit(1)).alias("lines")
+        )
+        write_batch(_added(map_asin_to_sku(listings, asin_sku_map)), table, batch_id)
+
     query = (
-        running.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
+        export_stream(spark, landing, files_per_trigger)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
+    compact(spark, table, DAILY_PARTIAL_SCHEMA, _added)
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*DAY_KEY).agg(*[F.sum(c).alias(c) for c in ("qty", "price_sum", "lines")])
 
 
 def daily_amazon_sales_view(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily Amazon sales from the running aggregate's change log."""
-    current = latest_per_key(read_log(spark, table, DAILY_PARTIAL_SCHEMA), list(DAY_KEY))
+    """Current daily Amazon sales: the sums of all batches, added."""
+    current = _added(read_log(spark, table, DAILY_PARTIAL_SCHEMA))
     return current.select(
         "sku",
         "marketplace",

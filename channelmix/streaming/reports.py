@@ -10,7 +10,7 @@ from channelmix.operators.products import complete_products, product_lookup, sku
 from channelmix.operators.stock import dedupe_stockouts
 from channelmix.schemas import AD_ORDERS_SCHEMA, STOCK_REPORTS_SCHEMA
 from channelmix.sources.exports import read_ppc_workbooks, read_stockouts
-from channelmix.streaming.changelog import latest_per_key, read_log, run_to_end, write_batch
+from channelmix.streaming.changelog import compact, latest_per_key, read_log, run_to_end, write_batch
 
 STOCK_SCHEMA = "marketplace string, asin string, year int, month string, out_of_stock_days double"
 PPC_SCHEMA = "marketplace string, asin string, year int, month string, day int, ppc_orders double"
@@ -42,6 +42,7 @@ def merge_stock_reports(spark: SparkSession, landing: str, table: str, checkpoin
     table (smallest count per market, listing and month)."""
     stream = read_stockouts(_files(spark, landing, STOCK_REPORTS_SCHEMA, files_per_trigger))
     _run(stream, lambda batch, batch_id: write_batch(dedupe_stockouts(batch), table, batch_id), checkpoint)
+    compact(spark, table, STOCK_SCHEMA, lambda log: dedupe_stockouts(log.drop("batch_id")))
 
 
 def stockout_table(spark: SparkSession, table: str) -> DataFrame:
@@ -53,6 +54,7 @@ def merge_ppc_workbooks(spark: SparkSession, landing: str, table: str, checkpoin
     """Merge newly landed ad-order workbooks into the daily ad-order table."""
     stream = read_ppc_workbooks(_files(spark, landing, AD_ORDERS_SCHEMA, files_per_trigger))
     _run(stream, lambda batch, batch_id: write_batch(batch.select(*PPC_KEY).distinct(), table, batch_id), checkpoint)
+    compact(spark, table, PPC_SCHEMA, lambda log: log.select(*PPC_KEY).distinct())
 
 
 def ppc_daily_table(spark: SparkSession, table: str) -> DataFrame:
@@ -80,6 +82,7 @@ def stream_group_ppc(
     complete = by_sku.join(complete_products(product_lookup(sku_products)), "sku", "inner")
     totals = complete.groupBy(*GROUP_KEY).agg(F.coalesce(F.sum("ppc_orders"), F.lit(0.0)).alias("ppc_orders"))
     _run(totals, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, mode="update")
+    compact(spark, table, GROUP_SCHEMA, lambda log: latest_per_key(log, list(GROUP_KEY)))
 
 
 def group_ppc_view(spark: SparkSession, table: str) -> DataFrame:

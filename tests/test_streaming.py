@@ -5,6 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from channelmix.operators.daily import daily_sales
 from channelmix.operators.orders import amazon_orders
 from channelmix.operators.products import mapped_orders
@@ -12,6 +14,7 @@ from channelmix.operators.orders import parse_orders
 from channelmix.schemas import AD_ORDERS_SCHEMA, ORDER_LINES_SCHEMA, STOCK_REPORTS_SCHEMA
 from channelmix.streaming import orders as order_streams
 from channelmix.streaming import reports as report_streams
+from channelmix.streaming.changelog import compact, write_batch
 
 
 def _line(item, source, row, exported, day, asin="B0A", price="$10.00", qty=1.0, channel="Amazon US"):
@@ -81,3 +84,33 @@ def test_stock_and_ppc_merges_are_idempotent(spark):
     report_streams.merge_ppc_workbooks(spark, f"{base}/ads", f"{base}/pt", f"{base}/pc")
     got = sorted(r.ppc_orders for r in report_streams.ppc_daily_table(spark, f"{base}/pt").collect())
     assert got == [3.0, 4.0]
+
+
+def test_daily_sales_resume_after_a_stop_inside_a_batch(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stopped-")
+    moment = dt.datetime(2019, 1, 8)
+    asin_map = spark.createDataFrame([("B0A", "SKU1")], "asin string, sku string")
+    run = (spark, f"{base}/landing", asin_map, f"{base}/t", f"{base}/c", 1)
+    for n in range(3):
+        rows = [_line(n, f"ORDERS_2019-01-0{n + 1}_x.csv", 1, moment, "2019-01-05 10:00:00", qty=float(n + 1))]
+        _land(spark, rows, ORDER_LINES_SCHEMA, f"{base}/landing/w{n}")
+
+    def stop(df, table, batch_id, partition_by=()):
+        write_batch(df, table, batch_id, partition_by)
+        if batch_id == 1:  # written, but not yet recorded as done
+            raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(order_streams, "write_batch", stop)
+        with pytest.raises(Exception, match="made-up stop"):
+            order_streams.stream_daily_amazon_sales(*run)
+    order_streams.stream_daily_amazon_sales(*run)
+    day = order_streams.daily_amazon_sales_view(spark, f"{base}/t").collect()
+    assert [(r.sku, r.qty) for r in day] == [("SKU1", 6.0)]
+
+    # A new base version gives the same rows, and later batches add to it.
+    compact(spark, f"{base}/t", order_streams.DAILY_PARTIAL_SCHEMA, order_streams._added, after=1)
+    assert order_streams.daily_amazon_sales_view(spark, f"{base}/t").collect() == day
+    _land(spark, [_line(9, "ORDERS_2019-02-01_x.csv", 1, moment, "2019-01-05 10:00:00", qty=4.0)], ORDER_LINES_SCHEMA, f"{base}/landing/w9")
+    order_streams.stream_daily_amazon_sales(*run)
+    assert order_streams.daily_amazon_sales_view(spark, f"{base}/t").first().qty == 10.0
