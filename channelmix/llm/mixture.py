@@ -41,7 +41,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     target shares to a relative ``tolerance``.
 
     Values without a target get no weight. Targets that contradict each other
-    stop after ``passes`` rounds; the last margin then fits exactly."""
+    never fit all at once, and scaling on would shrink some cells to nothing.
+    After ``passes`` rounds they stop, and ``not_below_own_targets`` holds."""
     current = cells.withColumn("raked", F.col("weight").cast("double"))
     for turn in range(passes):
         current = current.withColumn("moved", F.lit(0.0))
@@ -60,20 +61,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         current, seen = stage_measured(current, F.max("moved").alias("moved"))
         current = current.drop("moved")
         if (seen.get("moved") or 0.0) <= tolerance:
-            break
-    return current
+            return current
+    return not_below_own_targets(current, targets)
+
+
+def not_below_own_targets(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``cells`` with ``raked`` raised to at least the cell's share of the corpus
+    times the reduction that each margin's target asks for by itself."""
+    total = cells.agg(F.sum("weight")).first()[0] or 1.0
+    bounded = cells.withColumn("least", F.col("weight") / total)
+    for margin, target in targets.items():
+        held = cells.groupBy(margin).agg((F.sum("weight") / total).alias("held"))
+        reduced = F.when(F.col("held") > 0, F.least(F.lit(1.0), F.coalesce("share", F.lit(0.0)) / F.col("held"))).otherwise(0.0)
+        bounded = bounded.join(held.join(target, margin, "left").select(margin, reduced.alias("reduced")), margin)
+        bounded = bounded.withColumn("least", F.col("least") * F.col("reduced")).drop("reduced")
+    return bounded.withColumn("raked", F.greatest("raked", "least")).drop("least")
 
 
 def common_scale(cells: DataFrame, keep: float) -> float:
     """The factor on the cells' ``ratio`` at which the expected sample holds a
-    share ``keep`` of the corpus' weight, with probabilities of 1 at most."""
-    total, least = cells.agg(F.sum("weight"), F.min(F.when(F.col("ratio") > 0, F.col("ratio")))).first()
-    if not total or not least:
+    share ``keep`` of the corpus' weight, with probabilities of 1 at most.
+
+    Ratios can lie many powers of ten apart, so the search divides its range
+    by equal factors."""
+    ratio, weight = F.col("ratio"), F.col("weight")
+    total, least, uncapped = cells.agg(F.sum(weight), F.min(F.when((ratio > 0) & (weight > 0), ratio)), F.sum(weight * ratio)).first()
+    if not total or not least or keep <= 0:
         return 0.0
-    low, high = 0.0, 1.0 / least
-    for _ in range(4):
-        tries = [low + (high - low) * i / 32 for i in range(33)]
-        held = cells.agg(*[F.sum(F.col("weight") * F.least(F.lit(1.0), F.col("ratio") * t)) for t in tries]).first()
+    high = 1.0 / least
+    low = min(keep * total / uncapped, high)
+    while high > low * (1 + 1e-6):
+        tries = [low * (high / low) ** (i / 32) for i in range(32)] + [high]
+        held = cells.agg(*[F.sum(weight * F.least(F.lit(1.0), ratio * t)) for t in tries]).first()
         over = next((i for i, h in enumerate(held) if h >= keep * total), 32)
         low, high = tries[max(over - 1, 0)], tries[over]
     return high

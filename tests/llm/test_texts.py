@@ -14,7 +14,7 @@ from channelmix.llm.bpe import Codec, Tokenizer, token_count
 from channelmix.llm.chat_format import PART, block_role, block_text, format_conversations, loss_text, turn_blocks
 from channelmix.llm.host_rules import judge_documents
 from channelmix.llm.language import identify_languages
-from channelmix.llm.mixture import sample_to_targets, text_form, word_weight
+from channelmix.llm.mixture import common_scale, sample_to_targets, text_form, word_weight
 from channelmix.llm.rule_ensemble import fit_rules, statistics
 from channelmix.llm.text_signals import signals
 from channelmix.llm.warc_archive import read_index, read_records, write_archive
@@ -171,3 +171,19 @@ def test_sampling_meets_target_shares(spark):
     assert len(got) == pytest.approx(1200, rel=0.1) and list(got.columns)[:4] == docs.columns
     assert set(draw().toPandas().doc_id) == set(got.doc_id)
     assert sample_to_targets(docs.limit(0), margins, word_weight("text")).count() == 0
+
+
+def test_sampling_scale_over_distant_ratios(spark):
+    cells = spark.createDataFrame([(50.0, 1.0), (30.0, 2.0), (20.0, 1e-50)], "weight double, ratio double")
+    assert common_scale(cells, 0.5) == pytest.approx(50 / 110, rel=1e-4)
+    assert common_scale(cells, 0.9) == pytest.approx(0.5e50, rel=1e-4)
+
+
+def test_sampling_with_contradicting_targets_keeps_every_cell(spark):
+    rows = [(i, "w w w", "large", ["en", "en", "en", "de", "fr"][i % 5]) for i in range(6000)]
+    rows += [(6000 + i, "w w w", f"small{i % 300}", "en") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    margins = {"source": F.col("source"), "lang": F.col("lang")}
+    got = sample_to_targets(docs, margins, word_weight("text"), keep=0.5).toPandas()
+    assert len(got) == pytest.approx(4500, rel=0.05)
+    assert ((got.source == "large") & (got.lang == "en")).sum() > 20
