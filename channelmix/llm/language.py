@@ -16,16 +16,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Characters of sample text over all languages, and for one language at most.
-SAMPLE_CHARS, LANGUAGE_CHARS = 400_000, 32_000
+from channelmix.llm.staging import stage_measured
+
+#: Characters of sample text over all languages, and for one language at most
+#: and, however many there are, at least.
+SAMPLE_CHARS, LANGUAGE_CHARS, LEAST_CHARS = 400_000, 32_000, 1000
 #: Excerpts a language's sample is put together from.
 EXCERPTS = 64
 #: Texts are parsed in spans of so many letters and spaces, side by side.
 SPAN = 512
+#: Unicode's code points.
+POINTS = 0x110000
 #: Evidence counts up to this many characters when scores are formed.
 SCORE_CHARS = 60
-_LETTERS = 62  # codes 2 to 63; 0 is any other letter, 1 a gap between words
-_PAD = 64
+#: Codes: 0 is a letter of no sample, 1 a gap between words, then the samples'
+#: letters by frequency. Moves on codes below this lie in a dense table.
+DENSE = 64
+#: Cells of all dense tables; with more states, they cover fewer codes.
+DENSE_CELLS = 60_000_000
 
 
 def sample_texts(docs: DataFrame, text: str, lang: str) -> dict[str, str]:
@@ -48,15 +56,15 @@ def sample_texts(docs: DataFrame, text: str, lang: str) -> dict[str, str]:
         .groupBy("lang")
         .agg(F.array_join(F.array_sort(F.collect_list("drawn.excerpt")), " ").alias("sample"))
     )
-    rows = excerpts.orderBy("lang").limit(SAMPLE_CHARS // 1000).collect()
-    share = min(LANGUAGE_CHARS, SAMPLE_CHARS // max(1, len(rows)))
-    return {r["lang"]: r["sample"][:share] for r in rows}
+    excerpts, seen = stage_measured(excerpts)
+    share = max(LEAST_CHARS, min(LANGUAGE_CHARS, SAMPLE_CHARS // max(1, seen.get("rows", 0))))
+    return {r["lang"]: r["sample"] for r in excerpts.select("lang", F.substring("sample", 1, share).alias("sample")).collect()}
 
 
 def letters_only(text: str) -> np.ndarray:
     """Code points in lower case, with one 0 for every run of non-letters."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    points = np.where(_is_letter()[np.minimum(points, 0xFFFF)], points, 0)
+    points = np.where(_is_letter()[points], points, 0)
     return points[(points != 0) | np.concatenate([[True], points[:-1] != 0])] if len(points) else points
 
 
@@ -65,14 +73,13 @@ _letter_table: list[np.ndarray] = []
 
 def _is_letter() -> np.ndarray:
     if not _letter_table:
-        _letter_table.append(np.array([chr(c).isalpha() for c in range(0x10000)]))
-        _letter_table[0][0xFFFF] = True  # stands for everything beyond
+        _letter_table.append(np.array([chr(c).isalpha() for c in range(POINTS)]))
     return _letter_table[0]
 
 
-def suffix_automaton(codes: list[int]) -> np.ndarray:
-    """Transitions (state by code, -1 for none) of the automaton that accepts
-    every substring of ``codes``; state 0 is the start."""
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Each state's moves (code to state) in the automaton that accepts every
+    substring of ``codes``; state 0 is the start."""
     step, link, longest = [{}], [-1], [0]
     last = 0
     for code in codes:
@@ -98,11 +105,36 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    table = np.full((len(step), _PAD + 1), -1, np.int32)
-    for state, moves in enumerate(step):
-        table[state, list(moves)] = list(moves.values())
-    table[:, _PAD] = np.arange(len(step))
-    return table
+    return step
+
+
+class Moves:
+    """An automaton's moves: a dense table for codes below ``dense``, and a
+    sorted list for the others, which may be thousands."""
+
+    def __init__(self, step: list[dict[int, int]], dense: int):
+        sizes = np.fromiter(map(len, step), np.int64, len(step))
+        state = np.repeat(np.arange(len(step)), sizes)
+        code = np.fromiter((c for moves in step for c in moves), np.int64, len(state))
+        to = np.fromiter((t for moves in step for t in moves.values()), np.int32, len(state))
+        self.dense, common = dense, code < dense
+        self.table = np.full((len(step), dense + 1), -1, np.int32)
+        self.table[state[common], code[common]] = to[common]
+        self.table = self.table.reshape(-1)
+        keys = state[~common] * POINTS + code[~common]
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.targets = np.append(to[~common][order], np.int32(-1))
+
+    def follow(self, state: np.ndarray, code: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The states reached, -1 for none; ``rare`` holds the places of codes
+        from ``dense`` on."""
+        to = self.table[state * (self.dense + 1) + np.minimum(code, self.dense)]
+        if len(rare):
+            keys = state[rare] * POINTS + code[rare]
+            at = np.searchsorted(self.keys, keys)
+            to[rare] = np.where(self.keys[at] == keys, self.targets[at], -1)
+        return to
 
 
 class CrossParser:
@@ -112,52 +144,49 @@ class CrossParser:
         self.languages = sorted(samples)
         points = [letters_only(samples[k]) for k in self.languages]
         seen, counts = np.unique(np.concatenate([p[p > 0] for p in points] or [np.zeros(0, np.uint32)]), return_counts=True)
-        common = seen[np.argsort(-counts, kind="stable")][:_LETTERS]
-        self.codes = np.zeros(0x10000, np.uint8)
-        self.codes[np.minimum(common, 0xFFFF)] = np.arange(2, 2 + len(common))
+        self.codes = np.zeros(POINTS, np.int32)
+        self.codes[seen[np.argsort(-counts, kind="stable")]] = np.arange(2, 2 + len(seen))
         self.codes[0] = 1
-        coded = [self._encode(p) for p in points]
-        self.tables = [suffix_automaton([c for c in t.tolist() if c]) for t in coded]
-        self.scale = np.array([np.log2(max(len(t), 2)) for t in coded])
-
-    def _encode(self, points: np.ndarray) -> np.ndarray:
-        return self.codes[np.minimum(points, 0xFFFF)]
+        self.dense = min(DENSE, DENSE_CELLS // (2 * sum(map(len, points)) + 1))
+        self.moves = [Moves(suffix_automaton(self.codes[p].tolist()), self.dense) for p in points]
+        self.scale = np.array([np.log2(max(len(p), 2)) for p in points])
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each text (rows) under each language (columns)."""
         spans = [-(-len(t) // SPAN) for t in texts]
-        grid = np.full((sum(spans), SPAN), _PAD, np.uint8)
+        grid = np.zeros((sum(spans), SPAN), np.int32)
+        width = np.full(len(grid), SPAN)
         at = 0
         for text, n in zip(texts, spans):
-            grid[at : at + n].reshape(-1)[: len(text)] = self._encode(text)
+            grid[at : at + n].reshape(-1)[: len(text)] = self.codes[text]
             at += n
-        width = (grid != _PAD).sum(axis=1)
+            width[at - 1] = len(text) - (n - 1) * SPAN
         order = np.argsort(-width, kind="stable")
-        columns = np.ascontiguousarray(grid[order].T)
         alive = np.searchsorted(-width[order], -np.arange(SPAN), side="left")
+        columns = [column[:n] for column, n in zip(np.ascontiguousarray(grid[order].T), alive)]
+        rare = [np.flatnonzero(column >= self.dense) for column in columns]
         owner = np.repeat(np.arange(len(texts)), spans)[order]
-        found = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            flat, first = table.reshape(-1), table[0]
+        found = np.zeros((len(texts), len(self.moves)))
+        for k, moves in enumerate(self.moves):
             state, count = np.zeros(len(grid), np.int64), np.ones(len(grid), np.int64)
-            for column, n in zip(columns, alive):
-                code = column[:n]
-                to = flat[state[:n] * (_PAD + 1) + code]
+            for code, places in zip(columns, rare):
+                to = moves.follow(state[: len(code)], code, places)
                 ended = np.flatnonzero(to < 0)
-                again = first[code[ended]]
+                lost = code[ended]
+                again = moves.follow(np.zeros(len(ended), np.int64), lost, np.flatnonzero(lost >= self.dense))
                 count[ended] += 1 + (again < 0)
                 to[ended] = np.maximum(again, 0)
-                state[:n] = to
+                state[: len(code)] = to
             found[:, k] = np.bincount(owner, count, minlength=len(texts))
         return found
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang`` and ``score`` (0 to 1) of each text; ``und`` and 0 for a
-        text without a letter."""
+        text without a letter of any sample."""
         lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
         points = [letters_only(t) if t else np.zeros(0, np.uint32) for t in texts]
-        known = np.array([i for i, p in enumerate(points) if p.any()], int)
-        for part in np.array_split(known, max(1, sum(len(points[i]) for i in known) // 4_000_000)) if self.tables else []:
+        known = np.array([i for i, p in enumerate(points) if (self.codes[p] > 1).any()], int)
+        for part in np.array_split(known, max(1, sum(len(points[i]) for i in known) // 4_000_000)) if self.moves else []:
             if len(part):
                 sizes = np.array([len(points[i]) for i in part])
                 bits = self.phrases([points[i] for i in part]) * self.scale / sizes[:, None]
@@ -188,8 +217,7 @@ def identify_languages(
     ``training`` whose sample explains the text in fewest phrases, and a
     ``score`` from 0 to 1.
 
-    A null or letterless text, and any text when nothing was learned, is
-    ``und`` with score 0. Equal phrase counts go to the first language in
+    A null text and one without a letter of any sample are ``und`` with score 0. Equal phrase counts go to the first language in
     alphabetical order. All columns of ``docs`` stay, but one named ``into``
     is replaced."""
     samples = sample_texts(training, text, lang)

@@ -142,6 +142,19 @@ def test_languages_of_held_out_texts(spark):
     assert {r.identified.lang for r in identify_languages(table, known.limit(0)).collect()} == {"und"}
 
 
+def test_languages_with_many_letters_and_many_languages(spark):
+    rng = random.Random(5)
+    ranges = {"a-latin": (0x61, 26), "b-cyrillic": (0x430, 32), "c-greek": (0x3B1, 17), "han-1": (0x4E00, 900), "han-2": (0x5200, 900), "y-gothic": (0x10330, 24), "z-adlam": (0x1E922, 30)}
+    word = lambda start, n: "".join(chr(start + rng.randrange(n)) for _ in range(5))
+    words = {k: [word(*r) for _ in range(300)] for k, r in ranges.items()}
+    words |= {f"m{i:03}": [word(0x61, 26) for _ in range(12)] for i in range(420)}
+    text = lambda k: " ".join(rng.choices(words[k], k=25))
+    known = spark.createDataFrame([(text(k), k) for k in words for _ in range(60 if k in ranges else 2)], "text string, lang string")
+    asked = [(text(k), k) for k in [*ranges, "m000", "m419"] for _ in range(4)] + [("ქართული ენა", "und")]
+    rows = identify_languages(spark.createDataFrame(asked, "text string, lang string"), known).collect()
+    assert [r.identified.lang for r in rows] == [r.lang for r in rows]
+
+
 def test_rules_tell_cluttered_texts(spark):
     rng = random.Random(2)
     text = lambda bad: " ".join(f"w{rng.randrange(999)}" + "%%%" * bad for _ in range(rng.randrange(20, 60)))
