@@ -1,7 +1,8 @@
 """Fuzzy deduplication of lines over a whole corpus, in SQL functions only.
 
 A line is a set of character shingles: twelve characters from every word's
-start, and from every eighth character within longer words. MinHash signatures
+start, and from every character after the eighth of a longer run. Text without
+spaces so keeps its shingles when characters before them come or go. MinHash signatures
 are grouped into bands, and lines that agree in a band are candidates. Each band's
 lines are compared with two of them, the smallest and largest id, so the work
 grows with the lines and not with the pairs; a line meets up to sixteen such
@@ -23,18 +24,25 @@ from channelmix.llm.staging import discard, small_side, stage, stage_measured
 BANDS, ROWS = 8, 3
 
 
+#: A letter of a script written without spaces between words.
+UNSPACED = "[" + "".join(f"\\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "]"
+
+
 def shingles(line: Column) -> Column:
     """The character shingles of a line, in order and with repeats."""
-    return F.regexp_extract_all(line, F.lit(r"(?=(\S.{0,11}))\S{1,8}\s*"), 1)
+    return F.regexp_extract_all(line, F.lit(r"(?=(\S.{0,11}))(?:(?<=\S)\S|\S{1,8})\s*"), 1)
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
     """Every line of at least ``min_chars`` characters in lower case, with its
-    document's id and row key, its position and the id of its content."""
+    document's id and row key, its position and the id of its content. Letters
+    of scripts without spaces say more and count as three characters."""
     source = docs.select(
         F.col(doc_id).alias("doc"), _row(doc_id, text).alias("row"), F.posexplode(F.split(F.lower(text), "\n")).alias("pos", "line")
     )
-    return source.where(F.length("line") >= min_chars).withColumn("content", F.xxhash64("line"))
+    size = F.length("line")
+    full = (3 * size >= min_chars) & (size + 2 * F.regexp_count("line", F.lit(UNSPACED)) >= min_chars)
+    return source.where((size >= min_chars) | full).withColumn("content", F.xxhash64("line"))
 
 
 def _row(doc_id: str, text: str) -> Column:
@@ -98,8 +106,8 @@ def dedup_lines(
     from ``text``, and the number of lines removed in ``removed``.
 
     The first line is the one with the smallest document id (null first), then
-    position. Lines below ``min_chars`` characters stay: they repeat for good
-    reasons. Rows with equal id and text count as one document and come out
+    position. Lines below ``min_chars`` characters (a third of it in scripts without
+    spaces) stay: they repeat for good reasons. Rows with equal id and text count as one document and come out
     alike. A null text stays null. Every row stays, even if no line is left;
     a column named ``removed`` is replaced and other columns stay as they are."""
     lines = _lines(docs, doc_id, text, min_chars)

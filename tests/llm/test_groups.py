@@ -112,6 +112,15 @@ def test_line_dedup_finds_nearly_all_similar_lines(spark):
     assert 0.97 * len(extra) <= removed <= len(extra)
 
 
+def test_line_dedup_of_text_without_spaces(spark):
+    rng = random.Random(12)
+    line = lambda n: "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(n))
+    long, short = [line(200) for _ in range(20)], line(20)
+    docs = [(i, x) for i, x in enumerate(long)] + [(100 + i, "又" + x) for i, x in enumerate(long)] + [(200, short), (201, short), (202, "a short line"), (203, "a short line")]
+    got = {r.doc_id: r.removed_lines for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i for i, n in got.items() if n} == {*range(100, 120), 201}
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
