@@ -3,11 +3,13 @@
 A line is a set of character shingles: twelve characters from every word's
 start, and from every character after the eighth of a longer run. Text without
 spaces so keeps its shingles when characters before them come or go. MinHash signatures
-are grouped into bands, and lines that agree in a band are candidates. Each band's
-lines are compared with two of them, the smallest and largest id, so the work
-grows with the lines and not with the pairs; a line meets up to sixteen such
-partners over the bands. Candidates are verified by exact Jaccard similarity,
-and connected components of the verified links keep one line each.
+are grouped into bands, and lines that agree in a band share a bucket. Each
+bucket's lines are first compared with two of them, the smallest and largest id.
+That connects most buckets whole, with work that grows with the lines and not
+with the pairs. Lines of the other buckets, such as those filled from one
+template, are joined by their rarest shingles, which misses no similar pair.
+Candidates are verified by exact Jaccard similarity, and connected components of
+the verified links keep one line each.
 """
 
 from __future__ import annotations
@@ -49,9 +51,9 @@ def _row(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def _candidates(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct pairs (``a``, ``b``) of line contents that share a band, as a
-    stored table, and their number.
+def _buckets(lines: DataFrame) -> DataFrame:
+    """Each band's buckets of two or more line contents, as a stored table with
+    the bucket's ``key`` and its smallest and largest content.
 
     The MinHash functions are one hash seen from fixed random points: each takes
     the shingle whose hash is nearest to its point by exclusive or."""
@@ -64,30 +66,23 @@ def _candidates(lines: DataFrame) -> tuple[DataFrame, int]:
     rows = banded.select("content", F.explode("keys").alias("key"))
     hubs = rows.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
     hubs, seen = stage_measured(hubs)
-    met = rows.join(small_side(hubs, seen.get("rows", 0)), "key")
-    pairs = (
-        met.select("content", F.explode(F.array("low", "high")).alias("hub"))
-        .where("content != hub")
-        .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b"))
-        .distinct()
-    )
-    pairs, seen = stage_measured(pairs)
+    met = stage(rows.join(small_side(hubs, seen.get("rows", 0)), "key"))
     discard(banded, hubs)
-    return pairs, seen.get("rows", 0)
+    return met
 
 
-def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
-    """Verified links (``a``, ``b``) between line contents whose shingle sets
-    have a Jaccard similarity of at least ``percent`` / 100."""
-    pairs, count = _candidates(lines)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wanted = small_side(ends, 2 * count)
-    sets = stage(
+def _shingle_sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The hashed shingle ``set`` of each content in ``wanted``, stored with
+    the other columns of ``wanted``."""
+    return stage(
         lines.select("content", "line")
         .join(wanted, "content")
         .dropDuplicates(["content"])
-        .select("content", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set"))
+        .select(*wanted.columns, F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set"))
     )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one = sets.select(F.col("content").alias("a"), F.col("set").alias("set_a"))
     other = sets.select(F.col("content").alias("b"), F.col("set").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -99,6 +94,59 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def _pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of different components that can be similar.
+
+    With shingles in one common order, two similar sets share one among the
+    first few of each: the larger set may lack ``100 - percent`` percent of its
+    shingles in the smaller one, and the smaller set less. Rare shingles come
+    first, so what many lines have in common brings few of them together."""
+    each = sets.select("content", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
+    often = each.groupBy("s").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    shared = F.sort_array(F.collect_list(F.struct("often", "s"))).alias("shared")
+    ranked = each.join(often, "s").groupBy("content", "component", "n").agg(shared)
+    first = ranked.select("*", F.posexplode("shared").alias("at", "shingle")).select(
+        "content", "component", "n", F.col("shingle.s").alias("s"), (F.col("at") + F.col("n") - F.size("shared")).alias("place")
+    )
+    first = stage(first.where(100 * F.col("place") <= (100 - percent) * F.col("n")))
+    larger, smaller = first.alias("x"), first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("y")
+    fits = F.expr(f"x.s = y.s and x.component != y.component and 100 * y.n >= {percent} * x.n")
+    return (
+        larger.join(smaller, fits & F.expr("(y.n < x.n or y.n = x.n and y.content < x.content)"))
+        .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b"))
+        .distinct()
+    )
+
+
+def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
+    """Verified links (``a``, ``b``) between line contents whose shingle sets
+    have a Jaccard similarity of at least ``percent`` / 100. They connect all
+    such lines that share a band."""
+    met = _buckets(lines)
+    pairs, seen = stage_measured(
+        met.select("content", F.explode(F.array("low", "high")).alias("hub"))
+        .where("content != hub")
+        .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b"))
+        .distinct()
+    )
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    sets = _shingle_sets(lines, small_side(ends, 2 * seen.get("rows", 0)))
+    links = stage(_verified(pairs, sets, percent))
+    groups = connected_components(links, "a", "b")
+    placed = stage(
+        met.join(groups, met["content"] == groups["node"], "left").select(
+            "key", "content", F.coalesce("component", "content").alias("component")
+        )
+    )
+    mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    apart, seen = stage_measured(placed.join(mixed.select("key"), "key").select("content", "component").distinct())
+    discard(met, pairs, placed)
+    if not seen.get("rows"):
+        return links
+    open_sets = stage(sets.join(small_side(apart, seen["rows"]), "content"))
+    return links.unionByName(_verified(stage(_pairs_by_rarest(open_sets, percent)), open_sets, percent))
+
+
 def dedup_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, removed: str = "removed_lines"
 ) -> DataFrame:

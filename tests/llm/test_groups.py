@@ -121,6 +121,21 @@ def test_line_dedup_of_text_without_spaces(spark):
     assert {i for i, n in got.items() if n} == {*range(100, 120), 201}
 
 
+def test_line_dedup_finds_copies_among_lines_of_one_template(spark):
+    rng = random.Random(11)
+    word = lambda: f"w{rng.randrange(10**5, 10**6)}"
+    template = [word() for _ in range(34)]
+    lines = []
+    for _ in range(400):
+        line = template + [word() for _ in range(6)]
+        copy = list(line)
+        copy[rng.randrange(30)] = word()
+        lines += [" ".join(line), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in dedup_lines(docs).where("removed_lines > 0").collect()}
+    assert removed <= set(range(1, 800, 2)) and len(removed) >= 396
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
