@@ -111,8 +111,10 @@ def _pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
     first = stage(first.where(100 * F.col("place") <= (100 - percent) * F.col("n")))
     larger, smaller = first.alias("x"), first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("y")
     fits = F.expr(f"x.s = y.s and x.component != y.component and 100 * y.n >= {percent} * x.n")
+    # Before the first shingle that two sets share, neither has any of the other's.
+    enough = F.expr(f"{100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)")
     return (
-        larger.join(smaller, fits & F.expr("(y.n < x.n or y.n = x.n and y.content < x.content)"))
+        larger.join(smaller, fits & enough & F.expr("(y.n < x.n or y.n = x.n and y.content < x.content)"))
         .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b"))
         .distinct()
     )
