@@ -106,17 +106,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Every record's ``page_id``, ``payload_bytes``, ``payload_digest``
-    (SHA-1), ``record_type`` and ``refers_to``. Sizes and digests are
-    measured on the stored payloads; only those figures are joined."""
-    measured = _verified(spark.read.parquet(f"{path}/payloads")).select(
-        "sha256",
+    (SHA-1), ``record_type`` and ``refers_to``, taken from the rebuilt records."""
+    head = F.concat(F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1), F.lit("\r\n"))
+    return read_records(spark, path).withColumn("header", head).select(
+        "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-    )
-    return spark.read.parquet(f"{path}/records").join(measured, "sha256").select(
-        "page_id",
-        "payload_bytes",
-        "payload_digest",
         header_field("WARC-Type").alias("record_type"),
         F.regexp_extract(F.coalesce(header_field("WARC-Refers-To"), F.lit("")), r"<urn:page:(-?\d+)>", 1)
         .try_cast("long")
