@@ -1,7 +1,7 @@
 """The operators applied to the corpus tables of a folder.
 
 Every function takes a Spark session and a folder with ``documents``,
-``embeddings``, ``pages`` and ``labels`` as Parquet, and covers the whole table.
+``embeddings``, ``pages``, ``benchmark`` and ``labels`` as Parquet, and covers the whole table.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmix.llm.benchmark_passages import find_passages
 from channelmix.llm.bpe import Tokenizer, token_count
 from channelmix.llm.host_rules import judge_documents
 from channelmix.llm.language import identify_languages
@@ -119,3 +120,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select("doc_id", (_fold(4) == 2).alias("held_out"), model.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD).cast("int")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those inside passages of benchmark items, and
+    the items found."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_passages(docs, _table(spark, folder, "benchmark"))
+    hit = F.aggregate("passages.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id",
+        "passages.n_words",
+        hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.spans") > 0).alias("contaminated"),
+    )
