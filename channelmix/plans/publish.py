@@ -52,7 +52,10 @@ def publish_tables(
     ``fmt`` is ``parquet`` or ``csv`` (with a header line, for spreadsheet
     users). Returns the run's manifest rows: ``table_name``, ``row_count``."""
     run_id = run_id or new_run_id()
+    return spark.createDataFrame(_publish(spark, tables, out, run_id, fmt), MANIFEST_SCHEMA)
 
+
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], out: str, run_id: str, fmt: str = "parquet") -> list[tuple[str, int]]:
     def write(name: str) -> tuple[str, int]:
         return name, _write_counted(tables[name], f"{out}/runs/{run_id}/{name}", fmt)
 
@@ -61,11 +64,15 @@ def publish_tables(
     spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out}/manifest/run_id={run_id}"
     )
-    return (
-        spark.read.parquet(f"{out}/manifest")
-        .where(F.col("run_id") == run_id)
-        .select("table_name", "row_count")
-    )
+    return counts
+
+
+def publish_table(df: DataFrame, table: str, out: str) -> DataFrame:
+    """Let ``df`` replace the published version of ``table``, and return it as
+    written. The folder is known, so no manifest is read."""
+    spark, run_id = df.sparkSession, new_run_id()
+    _publish(spark, {table: df}, out, run_id)
+    return spark.read.schema(df.schema).parquet(f"{out}/runs/{run_id}/{table}")
 
 
 def latest_run(spark: SparkSession, out: str) -> str | None:
@@ -110,8 +117,7 @@ def _published(spark: SparkSession, folder: str, table: str, positional: bool =
     replace its published version, and return it as published."""
     out = job_folder(spark, "positional" if positional else "tables", folder) + f"/{table}"
     job = AttributionJob(Inputs.load(spark, folder), positional=positional)
-    publish_tables(spark, {table: getattr(job, table)}, out)
-    return read_published(spark, out, table)
+    return publish_table(getattr(job, table), table, out)
 
 
 def daily_amazon_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +159,7 @@ def sales_summary_positional(spark: SparkSession, folder: str) -> DataFrame:
 def publish_limits(limits: DataFrame, out: str) -> DataFrame:
     """Replace the liquidation rule table published under ``out``. The
     previous rules stay in force until the new ones are complete."""
-    publish_tables(limits.sparkSession, {"price_rules": limits}, out)
-    return read_published(limits.sparkSession, out, "price_rules")
+    return publish_table(limits, "price_rules", out)
 
 
 def limit_generation(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,3 +155,55 @@ STOCK_REPORTS_SCHEMA = (
     "source_file string, file_row bigint, market_place string, asin string, out_of_stock_days double, "
     "fulfillable_qty bigint"
 )
+
+# Columns of the raw files, by the names their headers have after normalizing.
+ORDER_EXPORT_COLUMNS = {
+    "order_item_id": "bigint",
+    "order_id": "string",
+    "order_date": "string",
+    "market_place": "string",
+    "asin": "string",
+    "product_name": "string",
+    "price": "string",
+    "qty": "double",
+    "refunded": "string",
+    "sales_channel": "string",
+    "customer_pays": "string",
+}
+STOCK_REPORT_COLUMNS = {
+    "market_place": "string",
+    "asin": "string",
+    "out_of_stock_days": "double",
+    "fulfillable_qty": "bigint",
+}
+
+#: Columns that the jobs can't do without.
+ORDER_REQUIRED = ("order_date", "market_place", "asin", "price", "qty", "refunded", "sales_channel", "customer_pays")
+STOCK_REQUIRED = ("market_place", "asin", "out_of_stock_days")
+
+_HISTORY_COLUMNS = {
+    "sku": "string",
+    "market_place": "string",
+    "year": "int",
+    "month": "string",
+    "day": "int",
+    "qty": "int",
+    "unit_price": "double",
+    "row_no": "bigint",
+}
+#: Columns of the input workbook's tabs.
+TAB_COLUMNS: dict[str, dict[str, str]] = {
+    "asin_sku_map": {"asin": "string", "sku": "string", "row_no": "bigint"},
+    "sku_products": {"sku": "string", "brand": "string", "product_group": "string", "row_no": "bigint"},
+    "price_rules": {
+        "sku": "string",
+        "year": "int",
+        "month": "string",
+        "normal_price": "double",
+        "liquidation_limit": "double",
+        "row_no": "bigint",
+    },
+    "promotions": _HISTORY_COLUMNS,
+    "shopify_orders": _HISTORY_COLUMNS,
+    "wholesale_orders": _HISTORY_COLUMNS,
+}

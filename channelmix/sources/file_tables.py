@@ -3,38 +3,36 @@ its whole content. Files are spread over the tasks and decoded there."""
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.schemas import AD_ORDERS_SCHEMA, ORDER_LINES_SCHEMA, MissingColumnsError
-from channelmix.sources.files import ORDER_EXPORT_COLUMNS, ORDER_REQUIRED, column_key
-from channelmix.sources.xlsx import workbook_frame
+from channelmix.schemas import (
+    AD_ORDERS_SCHEMA,
+    ORDER_EXPORT_COLUMNS,
+    ORDER_LINES_SCHEMA,
+    ORDER_REQUIRED,
+    REQUIRED_COLUMNS,
+    TAB_COLUMNS,
+    MissingColumnsError,
+)
+from channelmix.sources.csv_records import MISSING, column_key, records
+from channelmix.sources.xlsx import ad_order_columns, ad_order_frames, sheet_header, sheet_names, tab_frames
 
-#: Field texts that stand for a missing value in order exports.
-MISSING = frozenset(("", "NA", "N/A", "NULL", "null", "NaN", "nan"))
 #: Records handed back to Spark at a time.
 RECORDS = 20_000
-#: The longest CSV field accepted.
-LONGEST_FIELD = 2**31 - 1
 
 
 def _records(name: str, content: bytes) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(LONGEST_FIELD)
-    records = csv.reader(io.StringIO(content.decode("iso-8859-1"), newline=""))
-    header = [column_key(c) for c in next(records, [])]
+    found = records(content.decode("iso-8859-1"))
+    header = [column_key(c) for c in next(found, [])]
     if missing := [c for c in ORDER_REQUIRED if c not in header]:
         raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
     places = [header.index(c) if c in header else len(header) for c in ORDER_EXPORT_COLUMNS]
-    rows, number = [], 0
-    for record in records:
-        if not record:  # an empty line holds no record
-            continue
-        number += 1
+    rows = []
+    for number, record in enumerate(found, start=1):
         rows.append((name, number, *[None if i >= len(record) or record[i] in MISSING else record[i] for i in places]))
         if len(rows) == RECORDS:
             yield pd.DataFrame(rows, columns=["source_file", "file_row", *ORDER_EXPORT_COLUMNS], dtype=object)
@@ -72,6 +70,68 @@ def ad_orders_from_files(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["source_file"], batch["content"]):
-                yield workbook_frame(name, bytes(content))
+                yield from ad_order_frames(name, bytes(content))
 
     return files.select("source_file", "content").repartition("source_file").mapInPandas(decode, AD_ORDERS_SCHEMA)
+
+
+def tab_from_workbooks(files: DataFrame, tab: str) -> DataFrame:
+    """The input tab ``tab`` from workbooks (``source_file, content``): the rows
+    of every sheet of that name, in the tab's table layout. Columns bind by name, and
+    cells that don't fit a column's type are null."""
+    columns = TAB_COLUMNS[tab]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                yield from tab_frames(bytes(content), tab, columns)
+
+    return files.select("content").mapInPandas(decode, ", ".join(f"{c} {t}" for c, t in columns.items()))
+
+
+def _require(files: DataFrame, lacking: Callable[[str, bytes], list[str]]) -> None:
+    """Fail with the first faulty files if any file lacks columns."""
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(name, lacking(name, bytes(content))) for name, content in zip(batch["source_file"], batch["content"])]
+            yield pd.DataFrame([f for f in found if f[1]], columns=["source_file", "missing"])
+
+    faulty = files.select("source_file", "content").mapInPandas(look, "source_file string, missing array<string>")
+    named = [f"{r.source_file} lacks required columns: {', '.join(r.missing)}" for r in faulty.orderBy("source_file").limit(5).collect()]
+    if named:
+        raise MissingColumnsError("; ".join(named))
+
+
+def check_order_files(files: DataFrame) -> None:
+    """Fail if an order export lacks a required column, naming file and columns."""
+
+    def lacking(name: str, content: bytes) -> list[str]:
+        header = [column_key(c) for c in next(records(content.decode("iso-8859-1")), [])]
+        return [c for c in ORDER_REQUIRED if c not in header]
+
+    _require(files, lacking)
+
+
+def check_ad_workbooks(files: DataFrame) -> None:
+    """Fail if an ad-order workbook lacks a needed column, naming file and columns."""
+    _require(files, lambda name, content: ad_order_columns(sheet_header(content)))
+
+
+def check_tabs(files: DataFrame) -> None:
+    """Fail if a tab lacks a required column in some workbook, or no workbook holds it."""
+
+    def lacking(name: str, content: bytes) -> list[str]:
+        present = [t for t in TAB_COLUMNS if t in sheet_names(content)]
+        headers = {t: sheet_header(content, t) for t in present}
+        return [f"{t}.{c}" for t in present for c in REQUIRED_COLUMNS[t] if c not in headers[t]]
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {name for content in batch["content"] for name in sheet_names(bytes(content))}
+            yield pd.DataFrame({"tab": [t for t in TAB_COLUMNS if t in found]}, dtype=object)
+
+    _require(files, lacking)
+    held = {r.tab for r in files.select("content").mapInPandas(names, "tab string").distinct().collect()}
+    if absent := [t for t in TAB_COLUMNS if t not in held]:
+        raise MissingColumnsError(f"no workbook has a sheet named {', '.join(absent)}")

@@ -1,158 +1,18 @@
-"""Reading the raw export files.
+"""Raw export files in the layouts of the tables.
 
-Order exports and inventory reports are Latin-1 CSV files whose headers can
-list the same columns in different orders. Spark's CSV reader binds columns
-by position, so files are grouped by their header line first and each group
-is scanned once with its own header, then the groups are stacked by column
-name. Daily ad-order exports are ``.xlsx`` workbooks; they are decoded on
-the executors, one workbook per task, with the standard library's zip and
-XML readers inside ``mapInPandas``.
-
-Header names are normalized to the table layout (``Market Place`` becomes
-``market_place``) and the tokens a spreadsheet tool writes for a missing
-value are read as null.
+Order exports and inventory reports are CSV files, daily ad-order exports and the
+hand-kept input tabs ``.xlsx`` workbooks. Columns bind by header name, normalized to
+the table layout (``Market Place`` becomes ``market_place``).
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.schemas import AD_ORDERS_SCHEMA, MissingColumnsError
-
-# Text that spreadsheet tools write for a missing value (the default
-# missing-value tokens of the pandas CSV reader).
-MISSING_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "n/a",
-    "nan",
-    "null",
-)
-
-ORDER_EXPORT_COLUMNS = {
-    "order_item_id": "bigint",
-    "order_id": "string",
-    "order_date": "string",
-    "market_place": "string",
-    "asin": "string",
-    "product_name": "string",
-    "price": "string",
-    "qty": "double",
-    "refunded": "string",
-    "sales_channel": "string",
-    "customer_pays": "string",
-}
-STOCK_REPORT_COLUMNS = {
-    "market_place": "string",
-    "asin": "string",
-    "out_of_stock_days": "double",
-    "fulfillable_qty": "bigint",
-}
-
-#: Columns that the jobs can't do without.
-ORDER_REQUIRED = ("order_date", "market_place", "asin", "price", "qty", "refunded", "sales_channel", "customer_pays")
-STOCK_REQUIRED = ("market_place", "asin", "out_of_stock_days")
-
-
-def column_key(header: str) -> str:
-    """Table column name for an export header: ``Market Place`` -> ``market_place``."""
-    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
-
-
-def _decoded_path(path: Column) -> Column:
-    # File paths from the scan are URL-encoded; a literal '+' must survive.
-    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _decoded_file_name(path: Column) -> Column:
-    return F.regexp_extract(_decoded_path(path), r"([^/]*)$", 1)
-
-
-def header_groups(spark: SparkSession, paths: str | list[str]) -> list[tuple[str, list[str]]]:
-    """Each distinct header line with the files that carry it.
-
-    The header is the first line of the split that starts at offset 0 of a
-    file; lines of one split are read in order, so the smallest row id in it
-    is the header. Only headers and file paths reach the driver."""
-    lines = spark.read.option("encoding", "ISO-8859-1").text(paths)
-    first = (
-        lines.select(
-            _decoded_path(F.col("_metadata.file_path")).alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            "value",
-        )
-        .where(F.col("start") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "row_id").alias("header"))
-    )
-    grouped = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    return [(r["header"], list(r["paths"])) for r in grouped]
-
-
-def _null_missing(col: Column) -> Column:
-    return F.when(~F.trim(col).isin(*MISSING_TOKENS), col)
-
-
-def read_csv_exports(
-    spark: SparkSession, paths: str | list[str], columns: dict[str, str], required: tuple[str, ...]
-) -> DataFrame:
-    """Rows of every CSV file under ``paths`` with ``columns`` (name to
-    type), aligned by header name, plus ``source_file`` and ``file_row``.
-
-    Quoted values may hold line breaks. A file without one of the ``required``
-    columns fails by name before any row is read; other missing columns are
-    null. Repeats are kept."""
-    parts = []
-    for _header, files in header_groups(spark, paths):
-        raw = spark.read.csv(files, header=True, encoding="ISO-8859-1", escape='"', multiLine=True, inferSchema=False)
-        names = {column_key(c): c for c in raw.columns}
-        if missing := [c for c in required if c not in names]:
-            raise MissingColumnsError(f"{files[0]} lacks required columns: {', '.join(missing)}")
-        cols = []
-        for name, dtype in columns.items():
-            if name in names:
-                value = _null_missing(F.col(f"`{names[name]}`"))
-                cols.append((value if dtype == "string" else value.try_cast(dtype)).alias(name))
-            else:
-                cols.append(F.lit(None).cast(dtype).alias(name))
-        parts.append(
-            raw.select(
-                _decoded_file_name(F.col("_metadata.file_path")).alias("source_file"),
-                F.col("_metadata.file_path").alias("_path"),
-                F.monotonically_increasing_id().alias("_row_id"),
-                *cols,
-            )
-        )
-    if not parts:
-        schema = ", ".join(f"{n} {t}" for n, t in columns.items())
-        return spark.createDataFrame([], f"source_file string, file_row bigint, {schema}")
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    # Row number within each file; a file is one unit of export, so its rows
-    # are numbered in one task.
-    per_file = Window.partitionBy("_path").orderBy("_row_id")
-    return stacked.select(
-        "source_file", F.row_number().over(per_file).cast("bigint").alias("file_row"), *columns.keys()
-    )
-
+from channelmix.schemas import ORDER_EXPORT_COLUMNS, ORDER_REQUIRED, STOCK_REPORT_COLUMNS, STOCK_REQUIRED
+from channelmix.sources.csv_records import read_csv_exports
+from channelmix.sources.file_tables import ad_orders_from_files, tab_from_workbooks
 
 def read_order_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Order export CSV files in the ``order_lines`` layout (without the
@@ -166,13 +26,22 @@ def read_inventory_reports(spark: SparkSession, paths: str | list[str]) -> DataF
 
 
 # -- workbooks ----------------------------------------------------------------
+def workbook_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every file under ``paths``: ``source_file`` (its name) and ``content``."""
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("source_file"), "content")
+
+
 def read_ad_workbooks(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` workbook under ``paths``
     in the ``ad_orders_daily`` layout.
 
     Each workbook is decoded by one task on an executor; the driver only
     lists the files."""
-    from channelmix.sources.xlsx import decode_workbooks
+    return ad_orders_from_files(workbook_files(spark, paths))
+
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(decode_workbooks, AD_ORDERS_SCHEMA)
+def read_tab(spark: SparkSession, paths: str | list[str], tab: str) -> DataFrame:
+    """The input tab ``tab`` from the sheets of that name in all workbooks under
+    ``paths``, in its table's layout."""
+    return tab_from_workbooks(workbook_files(spark, paths), tab)

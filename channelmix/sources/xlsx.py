@@ -1,9 +1,10 @@
-"""Decoding the first sheet of ``.xlsx`` workbooks inside Spark tasks.
+"""Reading and writing ``.xlsx`` workbooks inside Spark tasks.
 
 A workbook is a zip of XML parts: ``xl/workbook.xml`` names the sheets,
 ``xl/_rels/workbook.xml.rels`` maps them to files, ``xl/sharedStrings.xml``
 holds shared text and ``xl/styles.xml`` the number formats that mark date
-cells. Cells may be skipped in a row; they read as missing.
+cells. Cells may be skipped in a row; they read as missing. Sheets are read row
+by row, so a sheet's size doesn't matter.
 """
 
 from __future__ import annotations
@@ -12,22 +13,24 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape
 
 import pandas as pd
 
 from channelmix.schemas import MissingColumnsError
+from channelmix.sources.csv_records import column_key
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_NS = {"m": _MAIN, "r": _OFFICE, "p": f"{_PACKAGE}/relationships"}
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+#: Rows handed back to Spark at a time.
+ROWS = 20_000
 
 
 def _column_index(ref: str) -> int:
@@ -38,28 +41,42 @@ def _column_index(ref: str) -> int:
     return index - 1
 
 
-def _first_sheet_path(book: zipfile.ZipFile) -> str:
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    sheet = workbook.find("m:sheets/m:sheet", _NS)
-    rel_id = sheet.get(f"{{{_NS['r']}}}id")
+def _sheet_paths(book: zipfile.ZipFile) -> dict[str, str]:
+    """The part that holds each sheet, by sheet name, in the workbook's order."""
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("p:Relationship", _NS):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("workbook has no first sheet")
+    targets = {r.get("Id"): r.get("Target").lstrip("/") for r in rels.findall("p:Relationship", _NS)}
+    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("m:sheets/m:sheet", _NS)
+    found = {s.get("name"): targets[s.get(f"{{{_OFFICE}}}id")] for s in sheets}
+    return {name: t if t.startswith("xl/") else f"xl/{t}" for name, t in found.items()}
+
+
+def _elements(part: io.IOBase, tag: str, within: str) -> Iterator[ElementTree.Element]:
+    """Every ``tag`` of an XML part in turn; each is dropped after its use."""
+    parent = None
+    for event, element in ElementTree.iterparse(part, events=("start", "end")):
+        if event == "start":
+            if element.tag == f"{{{_MAIN}}}{within}":
+                parent = element
+        elif element.tag == f"{{{_MAIN}}}{tag}":
+            yield element
+            parent.clear()
+
+
+def _plain(text: str | None) -> str:
+    """Text as it was before characters were written by number, such as ``_x000D_``."""
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text) if text else ""
 
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of an item, plain or in runs; reading hints (``rPh``) aren't part of it."""
-    return "".join(t.text or "" for t in item.findall("m:t", _NS) + item.findall("m:r/m:t", _NS))
+    return "".join(_plain(t.text) for t in item.findall("m:t", _NS) + item.findall("m:r/m:t", _NS))
 
 
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
-    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-    return [_rich_text(si) for si in root.findall("m:si", _NS)]
+    with book.open("xl/sharedStrings.xml") as part:
+        return [_rich_text(si) for si in _elements(part, "si", "sst")]
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[int]:
@@ -78,43 +95,44 @@ def _date_styles(book: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def sheet_rows(content: bytes) -> list[list[object]]:
-    """All rows of the first sheet as lists of cell values."""
+def _cell(cell: ElementTree.Element, strings: list[str], dates: set[int]) -> object:
+    kind = cell.get("t", "n")
+    v = cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _rich_text(cell.find("m:is", _NS))
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind in ("str", "e"):
+        return _plain(v.text)
+    if kind == "b":
+        return v.text == "1"
+    number = int(v.text) if re.fullmatch(r"-?[0-9]+", v.text) else float(v.text)
+    return _EXCEL_EPOCH + dt.timedelta(days=number) if int(cell.get("s", "0")) in dates else number
+
+
+def sheet_names(content: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        return list(_sheet_paths(book))
+
+
+def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[list[object]]:
+    """The rows of a sheet as lists of cell values: the sheet named ``sheet``, or
+    the first. A workbook without that sheet has no rows."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        strings = _shared_strings(book)
-        dates = _date_styles(book)
-        sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, object] = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            col = _column_index(ref) if ref else pos
-            kind = cell.get("t", "n")
-            v = cell.find("m:v", _NS)
-            if kind == "inlineStr":
-                values[col] = _rich_text(cell.find("m:is", _NS))
-            elif v is None or v.text is None:
-                continue
-            elif kind == "s":
-                values[col] = strings[int(v.text)]
-            elif kind in ("str", "e"):
-                values[col] = v.text
-            elif kind == "b":
-                values[col] = v.text == "1"
-            else:
-                number = float(v.text)
-                if int(cell.get("s", "0")) in dates:
-                    values[col] = _EXCEL_EPOCH + dt.timedelta(days=number)
-                else:
-                    values[col] = number
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def _key(header: object) -> str:
-    return re.sub(r"[^0-9a-z]+", "_", str(header).strip().lower()).strip("_")
+        paths = _sheet_paths(book)
+        name = next(iter(paths), None) if sheet is None else sheet
+        if name not in paths:
+            return
+        strings, dates = _shared_strings(book), _date_styles(book)
+        with book.open(paths[name]) as part:
+            for row in _elements(part, "row", "sheetData"):
+                values: dict[int, object] = {}
+                for pos, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = cell.get("r")
+                    values[_column_index(ref) if ref else pos] = _cell(cell, strings, dates)
+                yield [values.get(i) for i in range(max(values, default=-1) + 1)]
 
 
 def _text(v: object) -> str | None:
@@ -136,41 +154,139 @@ def _number(v: object) -> float | None:
         return None
 
 
-def workbook_frame(name: str, content: bytes) -> pd.DataFrame:
+def _whole(v: object) -> int | None:
+    number = v if isinstance(v, int) else _number(v)
+    return None if number is None or isinstance(v, bool) or number != number else int(number)
+
+
+#: Conversion and pandas type for each type of column.
+_TYPES = {"string": (_text, object), "double": (_number, float), "int": (_whole, "Int32"), "bigint": (_whole, "Int64")}
+
+
+def typed_frames(
+    rows: Iterable[list[object]], places: dict[str, int | None], columns: dict[str, str]
+) -> Iterator[pd.DataFrame]:
+    """Rows as typed columns, some thousands at a time. A column without a place is null."""
+
+    def frame(part: list[list[object]]) -> pd.DataFrame:
+        out = {}
+        for name, kind in columns.items():
+            convert, dtype = _TYPES[kind]
+            i = places.get(name)
+            values = [None if i is None or i >= len(r) else convert(r[i]) for r in part]
+            out[name] = pd.Series(pd.array(values, dtype=dtype) if dtype in ("Int32", "Int64") else values, dtype=dtype)
+        return pd.DataFrame(out)
+
+    part: list[list[object]] = []
+    for row in rows:
+        part.append(row)
+        if len(part) == ROWS:
+            yield frame(part)
+            part = []
+    if part:
+        yield frame(part)
+
+
+def _header(rows: Iterator[list[object]]) -> list[str]:
+    return [column_key(str(h)) if h is not None else "" for h in next(rows, [])]
+
+
+def ad_order_columns(header: list[str]) -> list[str]:
+    """Needed columns that an ad-order sheet lacks."""
+    needed = ["market_place", "asin", "ppc_orders"] + ([] if "date" in header else ["year", "month", "day"])
+    return [c for c in needed if c not in header]
+
+
+AD_ORDER_COLUMNS = {
+    "unnamed_0": "bigint", "date": "string", "year": "int", "month": "string", "day": "int",
+    "market_place": "string", "asin": "string", "ppc_orders": "double",
+}
+
+
+def ad_order_frames(name: str, content: bytes) -> Iterator[pd.DataFrame]:
     """The first sheet of the workbook ``name`` in the ad-order layout. The
     first row is the header; the leading index column is kept as ``unnamed_0``.
     A sheet without a needed column fails by name."""
     rows = sheet_rows(content)
-    header = [_key(h) if h is not None else "" for h in rows[0]] if rows else []
-    needed = ["market_place", "asin", "ppc_orders"] + ([] if "date" in header else ["year", "month", "day"])
-    if missing := [c for c in needed if c not in header]:
+    header = _header(rows)
+    if missing := ad_order_columns(header):
         raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
-    body = rows[1:]
-
-    def column(key: str) -> list[object]:
-        if key not in header:
-            return [None] * len(body)
-        i = header.index(key)
-        return [r[i] if i < len(r) else None for r in body]
-
-    first = [r[0] if r else None for r in body]
-    return pd.DataFrame(
-        {
-            "source_file": [name] * len(body),
-            "unnamed_0": pd.array([None if _number(v) is None else int(_number(v)) for v in first], dtype="Int64"),
-            "date": [_text(v) for v in column("date")],
-            "year": pd.array([None if _number(v) is None else int(_number(v)) for v in column("year")], dtype="Int32"),
-            "month": [_text(v) for v in column("month")],
-            "day": pd.array([None if _number(v) is None else int(_number(v)) for v in column("day")], dtype="Int32"),
-            "market_place": [_text(v) for v in column("market_place")],
-            "asin": [_text(v) for v in column("asin")],
-            "ppc_orders": [_number(v) for v in column("ppc_orders")],
-        }
-    )
-
-
-def decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: (path, content) rows to ad-order rows."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield workbook_frame(unquote(path.rsplit("/", 1)[-1]), bytes(content))
+    places = {c: header.index(c) for c in AD_ORDER_COLUMNS if c in header} | {"unnamed_0": 0}
+    for frame in typed_frames(rows, places, AD_ORDER_COLUMNS):
+        frame.insert(0, "source_file", name)
+        yield frame
+
+
+def sheet_header(content: bytes, sheet: str | None = None) -> list[str]:
+    """The column names in a sheet's first row."""
+    return _header(sheet_rows(content, sheet))
+
+
+def tab_frames(content: bytes, sheet: str, columns: dict[str, str]) -> Iterator[pd.DataFrame]:
+    """The rows of a named sheet as typed ``columns``, bound by its first row."""
+    rows = sheet_rows(content, sheet)
+    header = _header(rows)
+    return typed_frames(rows, {c: header.index(c) for c in columns if c in header}, columns)
+
+
+# -- writing ------------------------------------------------------------------
+def _letters(index: int) -> str:
+    out = ""
+    while index >= 0:
+        index, rest = index // 26 - 1, index % 26
+        out = chr(65 + rest) + out
+    return out
+
+
+def _quoted(text: str) -> str:
+    """Text for a cell. Characters that XML can't hold, or would change, are written by number."""
+    code = lambda m: f"_x{ord(m[0]):04X}_"
+    text = re.sub(r"_(?=x[0-9A-Fa-f]{4}_)", code, text)
+    return escape(re.sub("[\x00-\x08\x0b-\x1f\ufffe\uffff]", code, text), {'"': "&quot;"})
+
+
+def _written_row(number: int, cells: Iterable[str | None], numeric: list[bool]) -> str:
+    out = []
+    for i, (text, is_number) in enumerate(zip(cells, numeric)):
+        if text is None:
+            continue
+        ref = f"{_letters(i)}{number}"
+        if is_number and text not in ("NaN", "Infinity", "-Infinity"):
+            out.append(f'<c r="{ref}"><v>{text}</v></c>')
+        else:
+            out.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_quoted(text)}</t></is></c>')
+    return f'<row r="{number}">{"".join(out)}</row>'
+
+
+def workbook_bytes(sheets: dict[str, tuple[dict[str, bool], Iterable[Iterable[str | None]]]]) -> bytes:
+    """A workbook with the given sheets: the columns of each, whether they hold
+    numbers, and its rows as text. A null has no cell.
+
+    Its comment is one line break, which makes it the last byte of the file."""
+    xml = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    kind = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+    parts = {f"worksheets/sheet{i}.xml": name for i, name in enumerate(sheets, start=1)}
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as book:
+        book.comment = b"\n"
+        types = "".join(f'<Override PartName="/xl/{p}" ContentType="{kind}.worksheet+xml"/>' for p in parts)
+        book.writestr(
+            "[Content_Types].xml",
+            f'{xml}<Types xmlns="{_PACKAGE}/content-types"><Default Extension="xml" ContentType="application/xml"/>'
+            f'<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{kind}.sheet.main+xml"/>{types}</Types>',
+        )
+        link = lambda i, what, to: f'<Relationship Id="rId{i}" Type="{_OFFICE}/{what}" Target="{to}"/>'
+        rels = lambda links: f'{xml}<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'
+        book.writestr("_rels/.rels", rels(link(1, "officeDocument", "xl/workbook.xml")))
+        book.writestr("xl/_rels/workbook.xml.rels", rels("".join(link(i, "worksheet", p) for i, p in enumerate(parts, start=1))))
+        tabs = "".join(f'<sheet name="{_quoted(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, start=1))
+        book.writestr("xl/workbook.xml", f'{xml}<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}"><sheets>{tabs}</sheets></workbook>')
+        for path, name in parts.items():
+            columns, rows = sheets[name]
+            with book.open(f"xl/{path}", "w") as part:
+                part.write(f'{xml}<worksheet xmlns="{_MAIN}"><sheetData>{_written_row(1, columns, [False] * len(columns))}'.encode())
+                for number, row in enumerate(rows, start=2):
+                    part.write(_written_row(number, row, list(columns.values())).encode())
+                part.write(b"</sheetData></worksheet>")
+    return out.getvalue()

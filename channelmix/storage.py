@@ -11,7 +11,7 @@ import datetime as dt
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,3 +36,9 @@ def job_folder(spark: SparkSession, job: str, inputs_folder: str) -> str:
 def new_run_id() -> str:
     """A run id that sorts by start time."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, or as it
+    is if no such folder is set."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
