@@ -8,7 +8,7 @@ executor. Means are carried as sums and counts, every line (and every map
 fan-out) counting once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.functions import month_name
@@ -41,60 +41,41 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     return _with_calendar(daily)
 
 
-def listing_day_prices(parsed: DataFrame) -> DataFrame:
-    """Clean order lines reduced to one row per listing, market, day,
-    channel class and unit price, with the line count and units.
-
-    Worth its shuffle only where several runs read the result, such as
-    runs under different liquidation rules."""
-    return parsed.groupBy(
-        "asin", "marketplace", "sale_date", is_non_amazon().alias("non_amazon"), "unit_price"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q"))
-
-
 def order_line_prices(parsed: DataFrame) -> DataFrame:
-    """Clean order lines in the layout of ``listing_day_prices``, unreduced."""
-    return parsed.select(
-        "asin",
-        "marketplace",
-        "sale_date",
-        is_non_amazon().alias("non_amazon"),
-        "unit_price",
-        F.lit(1).cast("bigint").alias("n"),
-        F.col("qty").alias("q"),
-    )
+    """What the daily totals need of clean order lines."""
+    return parsed.select("asin", "marketplace", "sale_date", is_non_amazon().alias("non_amazon"), "unit_price", "qty")
 
 
-def daily_totals(prices: DataFrame, asin_sku_map: DataFrame, limits: DataFrame) -> DataFrame:
+def daily_totals(
+    prices: DataFrame, asin_sku_map: DataFrame, limits: DataFrame, shares: dict[str, float] | None = None
+) -> DataFrame:
     """Units, mean unit price and line count of each kind of sale per SKU,
     market and day, in columns ``<kind>_qty``, ``<kind>_price`` and
     ``<kind>_lines`` for the kinds amazon, non_amazon and liquidation.
 
-    ``prices`` holds single lines (``order_line_prices``) or lines already
-    reduced (``listing_day_prices``). An Amazon line counts as a liquidation
-    once for every rule of its month whose limit it meets."""
+    An Amazon line counts as a liquidation once for every rule of its month whose
+    limit it meets. ``shares`` names several kinds of liquidation instead, each with
+    the share of the limits that holds for it; all come from the same aggregate."""
     mapped = prices.join(sku_map(asin_sku_map), "asin", "inner").withColumns(
         {"year": F.year("sale_date"), "month": month_name("sale_date")}
     )
-    met = F.aggregate(
-        F.filter("limits", lambda rule: F.col("unit_price") <= rule["price_limit"]),
-        F.lit(0).cast("bigint"),
-        lambda total, rule: total + rule["rules"],
-    )
+
+    def met(share: float) -> Column:
+        rules = F.filter("limits", lambda rule: F.col("unit_price") <= rule["price_limit"] * F.lit(share))
+        return F.coalesce(F.aggregate(rules, F.lit(0).cast("bigint"), lambda total, rule: total + rule["rules"]), F.lit(0))
+
+    sales = {kind: met(share).alias(f"{kind}_met") for kind, share in (shares or {"liquidation": 1.0}).items()}
     lines = mapped.join(monthly_limits(limits), ["sku", "year", "month"], "left").select(
-        *DAY_KEY, "non_amazon", "unit_price", "n", "q", F.coalesce(met, F.lit(0)).alias("met")
+        *DAY_KEY, "non_amazon", "unit_price", "qty", *sales.values()
     )
-    kinds = {
-        "amazon": (~F.col("non_amazon"), F.lit(1)),
-        "non_amazon": (F.col("non_amazon"), F.lit(1)),
-        "liquidation": (~F.col("non_amazon") & (F.col("met") > 0), F.col("met")),
-    }
+    kinds = {"amazon": (~F.col("non_amazon"), F.lit(1)), "non_amazon": (F.col("non_amazon"), F.lit(1))}
+    kinds |= {kind: (~F.col("non_amazon") & (F.col(f"{kind}_met") > 0), F.col(f"{kind}_met")) for kind in sales}
     sums = []
     for kind, (belongs, times) in kinds.items():
         sums += [
-            F.sum(F.when(belongs, F.col("q") * times)).alias(f"{kind}_qty"),
-            F.sum(F.when(belongs, F.col("unit_price") * F.col("n") * times)).alias(f"{kind}_price"),
-            F.sum(F.when(belongs, F.col("n") * times)).alias(f"{kind}_lines"),
+            F.sum(F.when(belongs, F.col("qty") * times)).alias(f"{kind}_qty"),
+            F.sum(F.when(belongs, F.col("unit_price") * times)).alias(f"{kind}_price"),
+            F.sum(F.when(belongs, times)).alias(f"{kind}_lines"),
         ]
     totals = lines.groupBy(*DAY_KEY).agg(*sums)
     return totals.withColumns({f"{kind}_price": F.col(f"{kind}_price") / F.col(f"{kind}_lines") for kind in kinds})

@@ -18,7 +18,6 @@ written or collected. The flow is::
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -71,14 +70,13 @@ class AttributionJob:
             return df
         return df.checkpoint(eager=True)
 
-    def with_price_rules(self, price_rules: DataFrame) -> AttributionJob:
-        """The same run under other liquidation rules. Tables that the rules
+    def with_tables(self, **tables: DataFrame) -> AttributionJob:
+        """The same run with some of its tables given. Tables that order lines
         don't touch are taken over, not built again."""
-        inputs = replace(self.inputs, price_rules=price_rules)
-        other = AttributionJob(inputs, self.positional, self.reuse)
-        other.__dict__["order_line_prices"] = self.listing_day_prices
-        for name in ("listing_day_prices", "product_lookup", "ppc_by_product_group", "stockouts_by_sku"):
+        other = AttributionJob(self.inputs, self.positional, self.reuse)
+        for name in ("product_lookup", "ppc_by_product_group", "stockouts_by_sku"):
             other.__dict__[name] = getattr(self, name)
+        other.__dict__.update(tables)
         return other
 
     # -- orders ---------------------------------------------------------
@@ -106,10 +104,6 @@ class AttributionJob:
     def liquidation_orders(self) -> DataFrame:
         return liquidation.liquidation_orders(self.amazon_orders, self.price_limits)
 
-    @cached_property
-    def listing_day_prices(self) -> DataFrame:
-        return self._shared(daily.listing_day_prices(self.parsed_orders))
-
     @cached_property
     def order_line_prices(self) -> DataFrame:
         return daily.order_line_prices(self.parsed_orders)
@@ -345,9 +339,14 @@ class AttributionJob:
     def liquidation_limit_scenarios(self, percents: tuple[int, ...]) -> DataFrame:
         """Units and revenue per country, month and sales type if every
         liquidation limit were each of ``percents``."""
-        rules, parts = self.inputs.price_rules, []
+        # Without a reduction, a rule's limit is its normal price.
+        normal = liquidation.price_limits(self.inputs.price_rules.withColumn("liquidation_limit", F.lit(0.0)))
+        shares = {f"limit_{percent}": 1.0 - percent / 100 for percent in percents}
+        totals = self._shared(daily.daily_totals(self.order_line_prices, self.inputs.asin_sku_map, normal, shares))
+        parts = []
         for percent in percents:
-            job = self.with_price_rules(rules.withColumn("liquidation_limit", F.lit(percent / 100)))
+            own = {f"liquidation_{c}": F.col(f"limit_{percent}_{c}") for c in ("qty", "price", "lines")}
+            job = self.with_tables(daily_totals=totals.withColumns(own))
             parts.append(job.rule_dependent_summary.select(F.lit(percent).alias("limit_pct"), "*"))
         return reports.scenario_totals(reduce(DataFrame.unionByName, parts))
 

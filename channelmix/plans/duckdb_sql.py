@@ -490,3 +490,21 @@ def query_sql(name: str) -> str:
 
 # One statement per query, by query name.
 QUERY_SQL = {name: query_sql(name) for name in _COLUMNS}
+
+
+def _summary_of(lines: str) -> str:
+    """The sales summary over some of the order lines."""
+    chain = ATTRIBUTION_CHAIN.replace("WITH\n", f"WITH order_lines AS (SELECT * FROM main.order_lines WHERE {lines}),\n", 1)
+    return f"({chain} SELECT *, {_first_of_month('year', 'month')} AS month_start FROM sales_summary)"
+
+
+SUMMARY_RESTATEMENTS = f"""
+SELECT sku, country, year, month, sales_type, COALESCE(n.brand, o.brand) AS brand,
+       COALESCE(n.product_group, o.product_group) AS product_group, o.sales_qty AS old_sales_qty,
+       n.sales_qty AS new_sales_qty, o.revenue AS old_revenue, n.revenue AS new_revenue
+FROM {_summary_of("exported_at < TIMESTAMP '2020-07-01 00:00:00'")} o
+FULL JOIN {_summary_of("TRUE")} n USING (sku, country, year, month, sales_type)
+WHERE COALESCE(n.month_start, o.month_start) < DATE '2020-07-01'
+  AND (o.sales_qty IS NULL OR n.sales_qty IS NULL OR abs(o.sales_qty - n.sales_qty) > 0.005 OR abs(o.revenue - n.revenue) > 0.005)
+"""
+QUERY_SQL["summary_restatements"] = SUMMARY_RESTATEMENTS

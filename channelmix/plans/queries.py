@@ -12,10 +12,13 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelmix.operators import demand, history, liquidation, orders, stock
+from channelmix.functions import month_start, order_date_to_date
+from channelmix.operators import daily, demand, history, liquidation, orders, stock
 from channelmix.plans.attribution_job import AttributionJob
 from channelmix.plans.inputs import Inputs
+from channelmix.plans.late_exports import recompute, restatements
 from channelmix.schemas import INPUT_TABS
 from channelmix.sources import exports
 from channelmix.sources.file_tables import ad_orders_from_files, order_lines_from_files
@@ -25,6 +28,8 @@ log = logging.getLogger(__name__)
 
 #: First month of the demand forecast.
 FORECAST_FROM = dt.date(2020, 7, 1)
+#: Day from which order exports count as late for earlier months.
+REPORTED_ON = dt.date(2020, 7, 1)
 
 
 def _job(spark: SparkSession, folder: str, positional: bool = False) -> AttributionJob:
@@ -96,8 +101,6 @@ def liquidation_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def liquidation_units_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     rows = _job(spark, folder).liquidation_orders
     return rows.groupBy("sku", "marketplace", "year", "month").agg(
         F.sum("qty").alias("units"), F.count(F.lit(1)).alias("lines")
@@ -330,3 +333,16 @@ def data_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 def generate_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Default rules for June 2020 to February 2021 (end 2021-03-01 excluded)."""
     return liquidation.generate_limits(_table(spark, folder, "sku_products"), "2020-06-15", "2021-03-01")
+
+
+# -- late exports ------------------------------------------------------------
+def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary figures of months before July 2020 that exports from then on
+    changed, with the values reported first and those of today."""
+    job = _job(spark, folder)
+    lines = job.inputs.order_lines
+    known = F.col("exported_at") < F.lit(str(REPORTED_ON)).cast(lines.schema["exported_at"].dataType)
+    first = job.with_tables(order_line_prices=daily.order_line_prices(orders.parse_orders(lines.where(known))))
+    late = lines.where(~known & (order_date_to_date("order_date") < F.lit(REPORTED_ON)))
+    changes = recompute(job, late, first.monthly_net_sales)
+    return restatements(first.sales_summary, changes).where(month_start("year", "month") < F.lit(REPORTED_ON))
