@@ -27,6 +27,8 @@ EXCERPTS = 64
 SPAN = 512
 #: Unicode's code points.
 POINTS = 0x110000
+#: Characters of text parsed at once, but for a single longer text.
+PARSED_CHARS = 2_000_000
 #: Evidence counts up to this many characters when scores are formed.
 SCORE_CHARS = 60
 #: Codes: 0 is a letter of no sample, 1 a gap between words, then the samples'
@@ -40,7 +42,8 @@ def sample_texts(docs: DataFrame, text: str, lang: str) -> dict[str, str]:
     """Bounded sample text per non-null language, from all labelled rows.
 
     Rows are dealt by hash into ``EXCERPTS`` places per language; the row with
-    the smallest hash in each gives an excerpt from a hashed position."""
+    the smallest hash in each gives an excerpt from a hashed position. Excerpts
+    stand in the order of their hashes, so a shorter sample is as mixed as a long one."""
     length = LANGUAGE_CHARS // EXCERPTS
     dice = F.xxhash64(F.col(text))
     start = F.pmod(F.xxhash64(dice), F.greatest(F.length(text) - length, F.lit(0)) + 1).cast("int") + 1
@@ -54,7 +57,8 @@ def sample_texts(docs: DataFrame, text: str, lang: str) -> dict[str, str]:
         .groupBy("lang", "place")
         .agg(F.min("drawn").alias("drawn"))
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_list("drawn.excerpt")), " ").alias("sample"))
+        .agg(F.sort_array(F.collect_list("drawn")).alias("drawn"))
+        .select("lang", F.array_join("drawn.excerpt", " ").alias("sample"))
     )
     excerpts, seen = stage_measured(excerpts)
     share = max(LEAST_CHARS, min(LANGUAGE_CHARS, SAMPLE_CHARS // max(1, seen.get("rows", 0))))
@@ -182,18 +186,20 @@ class CrossParser:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang`` and ``score`` (0 to 1) of each text; ``und`` and 0 for a
-        text without a letter of any sample."""
+        text without a letter, or if there is no sample."""
         lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-        points = [letters_only(t) if t else np.zeros(0, np.uint32) for t in texts]
-        known = np.array([i for i, p in enumerate(points) if (self.codes[p] > 1).any()], int)
-        for part in np.array_split(known, max(1, sum(len(points[i]) for i in known) // 4_000_000)) if self.moves else []:
-            if len(part):
-                sizes = np.array([len(points[i]) for i in part])
-                bits = self.phrases([points[i] for i in part]) * self.scale / sizes[:, None]
-                best = bits.argmin(axis=1)
+        ends = np.cumsum([len(t) if t else 0 for t in texts])
+        cuts = np.flatnonzero(np.diff(ends // PARSED_CHARS)) + 1
+        for part in np.split(np.arange(len(texts)), cuts) if self.moves else []:
+            points = {i: letters_only(texts.iloc[i]) for i in part if texts.iloc[i]}
+            points = {i: p for i, p in points.items() if p.any()}
+            if points:
+                sizes = np.array([len(p) for p in points.values()])
+                bits = self.phrases(list(points.values())) * self.scale / sizes[:, None]
                 gap = (bits - bits.min(axis=1, keepdims=True)) * np.minimum(sizes, SCORE_CHARS)[:, None]
-                lang[part] = np.array(self.languages, object)[best]
-                score[part] = 1 / np.exp2(-np.minimum(gap, 500)).sum(axis=1)
+                rows = list(points)
+                lang[rows] = np.array(self.languages, object)[bits.argmin(axis=1)]
+                score[rows] = 1 / np.exp2(-np.minimum(gap, 500)).sum(axis=1)
         return pd.DataFrame({"lang": lang, "score": score})
 
 
@@ -217,8 +223,10 @@ def identify_languages(
     ``training`` whose sample explains the text in fewest phrases, and a
     ``score`` from 0 to 1.
 
-    A null text and one without a letter of any sample are ``und`` with score 0. Equal phrase counts go to the first language in
-    alphabetical order. All columns of ``docs`` stay, but one named ``into``
-    is replaced."""
+    A null text and one without a letter are ``und`` with score 0, and so is every
+    text if no row of ``training`` names a language. Letters of no sample count as
+    phrases of their own under every language, so such texts get a low score. Equal
+    counts go to the first language in alphabetical order. All columns of ``docs``
+    stay, but one named ``into`` is replaced."""
     samples = sample_texts(training, text, lang)
     return docs.withColumn(into, language_column(docs.sparkSession, samples, F.col(text)))

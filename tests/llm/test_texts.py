@@ -13,7 +13,7 @@ from tokenizers import Tokenizer as Library
 from channelmix.llm.bpe import Codec, Tokenizer, token_count
 from channelmix.llm.chat_format import PART, block_role, block_text, format_conversations, loss_text, turn_blocks
 from channelmix.llm.host_rules import judge_documents
-from channelmix.llm.language import identify_languages
+from channelmix.llm.language import SPAN, CrossParser, identify_languages, letters_only
 from channelmix.llm.mixture import common_scale, sample_to_targets, text_form, word_weight
 from channelmix.llm.rule_ensemble import fit_rules, statistics
 from channelmix.llm.text_signals import signals
@@ -150,9 +150,33 @@ def test_languages_with_many_letters_and_many_languages(spark):
     words |= {f"m{i:03}": [word(0x61, 26) for _ in range(12)] for i in range(420)}
     text = lambda k: " ".join(rng.choices(words[k], k=25))
     known = spark.createDataFrame([(text(k), k) for k in words for _ in range(60 if k in ranges else 2)], "text string, lang string")
-    asked = [(text(k), k) for k in [*ranges, "m000", "m419"] for _ in range(4)] + [("ქართული ენა", "und")]
+    asked = [(text(k), k) for k in [*ranges, "m000", "m419"] for _ in range(4)] + [("ქართული ენა", None)]
     rows = identify_languages(spark.createDataFrame(asked, "text string, lang string"), known).collect()
-    assert [r.identified.lang for r in rows] == [r.lang for r in rows]
+    assert [r.identified.lang for r in rows[:-1]] == [r.lang for r in rows[:-1]]
+    assert rows[-1].identified.lang in words and 0 < rows[-1].identified.score < 0.5  # letters of no sample
+
+
+def test_phrases_are_longest_matches_with_the_sample():
+    rng = random.Random(7)
+    text = lambda letters, n: "".join(rng.choices(letters, k=n))
+    samples = {"x": text("abc  ", 900), "y": text("abdé ", 700)}
+    asked = [text("abcdé 1", n) for n in (1, 30, 700, 1500)]
+    readable = lambda t: "".join(chr(c) if c else " " for c in letters_only(t))
+
+    def phrases(part: str, sample: str) -> int:
+        count, match = 1, ""
+        for c in part:
+            if match + c in sample:
+                match += c
+                continue
+            count, match = count + 1, c
+            if c not in sample:
+                count, match = count + 1, ""
+        return count
+
+    parts = [[readable(t)[i : i + SPAN] for i in range(0, len(readable(t)), SPAN)] for t in asked]
+    plain = [[sum(phrases(p, readable(samples[k])) for p in pieces) for k in "xy"] for pieces in parts]
+    assert CrossParser(samples).phrases([letters_only(t) for t in asked]).tolist() == plain
 
 
 def test_rules_tell_cluttered_texts(spark):
