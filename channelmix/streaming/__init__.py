@@ -4,7 +4,7 @@ Export files land in a folder over time. Structured Streaming picks them up
 (file source, progress in a checkpoint folder) and each micro-batch is
 written by ``foreachBatch`` into a change log partitioned by batch id. A
 retried batch overwrites its own folder, so every write is idempotent and a
-restart neither loses nor repeats rows. Readers fold the log with an
-operation that does not depend on batch order (minimum, distinct, latest by
-a key, or latest batch per key for running aggregates).
+restart neither loses nor repeats rows. Readers fold the log with an ordinary
+aggregate that does not depend on batch order (minimum, distinct, sum, or latest by
+a key).
 """

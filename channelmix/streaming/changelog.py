@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from channelmix.storage import new_run_id
-
-#: Batches after which a log is folded into a new base version.
-COMPACT_AFTER = 50
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -25,57 +18,18 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     writer.parquet(f"{table}/batch_id={batch_id}")
 
 
-def _read(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """A Parquet folder, or no rows if it does not exist yet."""
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches, with ``batch_id``; empty before the first."""
+    schema = f"{schema}, batch_id bigint"
     try:
-        return spark.read.schema(schema).options(**options).parquet(path)
+        return spark.read.schema(schema).parquet(table)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
 
 
-def _base(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """The newest batch folded into the base version, and that version."""
-    manifest = _read(spark, f"{table}_base/manifest", "upto bigint, version string", recursiveFileLookup="true")
-    row = manifest.agg(F.max(F.struct("upto", "version")).alias("newest")).first()
-    return (row.newest.upto, row.newest.version) if row.newest else (-1, None)
-
-
-def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The base version and all batches written since, with ``batch_id``;
-    empty before the first. Base rows carry the newest batch they include."""
-    upto, version = _base(spark, table)
-    log = _read(spark, table, f"{schema}, batch_id bigint")
-    if version is None:
-        return log
-    base = spark.read.schema(schema).parquet(f"{table}_base/versions/{version}")
-    return log.where(F.col("batch_id") > upto).unionByName(base.withColumn("batch_id", F.lit(upto)))
-
-
-def compact(spark: SparkSession, table: str, schema: str, fold: Callable[[DataFrame], DataFrame], after: int = COMPACT_AFTER) -> None:
-    """Fold the log into a new base version once ``after`` batches have
-    gathered, so reading does not slow down with the number of batches.
-
-    Call it between runs of the stream. Readers use the new version only when
-    its manifest is written; a compaction that stops earlier changes nothing."""
-    newest = _read(spark, table, f"{schema}, batch_id bigint").agg(F.max("batch_id")).first()[0]
-    if newest is None or newest - _base(spark, table)[0] < after:
-        return
-    version = new_run_id()
-    fold(read_log(spark, table, schema)).write.parquet(f"{table}_base/versions/{version}")
-    manifest = spark.createDataFrame([(newest, version)], "upto bigint, version string")
-    manifest.coalesce(1).write.parquet(f"{table}_base/manifest/{version}")
-
-
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """For running aggregates: each key's row from its newest batch."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def run_to_end(query) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
     if query.exception() is not None:

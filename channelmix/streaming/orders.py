@@ -11,7 +11,7 @@ from channelmix.functions import month_name
 from channelmix.operators.orders import is_non_amazon, parse_orders, typed_order_lines
 from channelmix.operators.products import map_asin_to_sku
 from channelmix.schemas import ORDER_LINES_SCHEMA
-from channelmix.streaming.changelog import compact, read_log, run_to_end, write_batch
+from channelmix.streaming.changelog import read_log, run_to_end, write_batch
 
 TYPED_SCHEMA = (
     "source_file string, file_row bigint, order_item_id bigint, exported_at timestamp, sale_date date, "
@@ -114,7 +114,6 @@ def merge_latest_order_lines(spark: SparkSession, landing: str, table: str, chec
         .start()
     )
     run_to_end(query)
-    compact(spark, table, _latest_schema(spark), lambda log: _latest(log.drop("batch_id")))
 
 
 def latest_order_lines(spark: SparkSession, table: str) -> DataFrame:
@@ -152,7 +151,6 @@ def stream_daily_amazon_sales(
         .start()
     )
     run_to_end(query)
-    compact(spark, table, DAILY_PARTIAL_SCHEMA, _added)
 
 
 def _added(sums: DataFrame) -> DataFrame:

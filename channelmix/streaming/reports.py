@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from channelmix.operators.ads import GROUP_KEY, PPC_KEY, PPC_SKU_KEY
-from channelmix.operators.products import complete_products, product_lookup, sku_map
+from channelmix.operators.ads import PPC_KEY, ppc_by_product_group, ppc_by_sku
+from channelmix.operators.products import enrich_product, product_lookup
 from channelmix.operators.stock import dedupe_stockouts
 from channelmix.schemas import AD_ORDERS_SCHEMA, STOCK_REPORTS_SCHEMA
 from channelmix.sources.exports import read_ppc_workbooks, read_stockouts
-from channelmix.streaming.changelog import compact, latest_per_key, read_log, run_to_end, write_batch
+from channelmix.streaming.changelog import read_log, run_to_end, write_batch
 
 STOCK_SCHEMA = "marketplace string, asin string, year int, month string, out_of_stock_days double"
 PPC_SCHEMA = "marketplace string, asin string, year int, month string, day int, ppc_orders double"
-GROUP_SCHEMA = "marketplace string, year int, month string, brand string, product_group string, ppc_orders double"
 
 
 def _files(spark: SparkSession, landing: str, schema: str, files_per_trigger: int) -> DataFrame:
@@ -26,10 +24,9 @@ def _files(spark: SparkSession, landing: str, schema: str, files_per_trigger: in
     )
 
 
-def _run(stream: DataFrame, store, checkpoint: str, mode: str = "append") -> None:
+def _run(stream: DataFrame, store, checkpoint: str) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(store)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -42,7 +39,6 @@ def merge_stock_reports(spark: SparkSession, landing: str, table: str, checkpoin
     table (smallest count per market, listing and month)."""
     stream = read_stockouts(_files(spark, landing, STOCK_REPORTS_SCHEMA, files_per_trigger))
     _run(stream, lambda batch, batch_id: write_batch(dedupe_stockouts(batch), table, batch_id), checkpoint)
-    compact(spark, table, STOCK_SCHEMA, lambda log: dedupe_stockouts(log.drop("batch_id")))
 
 
 def stockout_table(spark: SparkSession, table: str) -> DataFrame:
@@ -54,7 +50,6 @@ def merge_ppc_workbooks(spark: SparkSession, landing: str, table: str, checkpoin
     """Merge newly landed ad-order workbooks into the daily ad-order table."""
     stream = read_ppc_workbooks(_files(spark, landing, AD_ORDERS_SCHEMA, files_per_trigger))
     _run(stream, lambda batch, batch_id: write_batch(batch.select(*PPC_KEY).distinct(), table, batch_id), checkpoint)
-    compact(spark, table, PPC_SCHEMA, lambda log: log.select(*PPC_KEY).distinct())
 
 
 def ppc_daily_table(spark: SparkSession, table: str) -> DataFrame:
@@ -62,29 +57,11 @@ def ppc_daily_table(spark: SparkSession, table: str) -> DataFrame:
     return read_log(spark, table, PPC_SCHEMA).select(*PPC_KEY).distinct()
 
 
-def stream_group_ppc(
-    spark: SparkSession,
-    landing: str,
-    asin_sku_map: DataFrame,
-    sku_products: DataFrame,
-    table: str,
-    checkpoint: str,
-    files_per_trigger: int = 8,
-):
-    """Keep ad-order totals per market, month, brand and product group.
-
-    Repeats from overlapping workbooks are dropped by streaming
-    deduplication, at listing level and again at SKU level, before the
-    running sum; each batch writes the groups it changed."""
-    rows = read_ppc_workbooks(_files(spark, landing, AD_ORDERS_SCHEMA, files_per_trigger))
-    listing = rows.select(*PPC_KEY).dropDuplicates()
-    by_sku = listing.join(sku_map(asin_sku_map), "asin", "inner").select(*PPC_SKU_KEY).dropDuplicates()
-    complete = by_sku.join(complete_products(product_lookup(sku_products)), "sku", "inner")
-    totals = complete.groupBy(*GROUP_KEY).agg(F.coalesce(F.sum("ppc_orders"), F.lit(0.0)).alias("ppc_orders"))
-    _run(totals, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, mode="update")
-    compact(spark, table, GROUP_SCHEMA, lambda log: latest_per_key(log, list(GROUP_KEY)))
-
-
-def group_ppc_view(spark: SparkSession, table: str) -> DataFrame:
-    """Current group totals from the running aggregate's change log."""
-    return latest_per_key(read_log(spark, table, GROUP_SCHEMA), list(GROUP_KEY))
+def group_ppc_table(spark: SparkSession, table: str, asin_sku_map: DataFrame, sku_products: DataFrame) -> DataFrame:
+    """Current ad-order totals per market, month, brand and product group, from the
+    merged workbooks at ``table``.
+
+    The daily rows are stored once each, so a total is an ordinary aggregate over
+    them and no stream has to keep every row it has seen as state."""
+    by_sku = ppc_by_sku(ppc_daily_table(spark, table), asin_sku_map)
+    return ppc_by_product_group(enrich_product(by_sku, product_lookup(sku_products)))

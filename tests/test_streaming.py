@@ -14,7 +14,7 @@ from channelmix.operators.orders import parse_orders
 from channelmix.schemas import AD_ORDERS_SCHEMA, ORDER_LINES_SCHEMA, STOCK_REPORTS_SCHEMA
 from channelmix.streaming import orders as order_streams
 from channelmix.streaming import reports as report_streams
-from channelmix.streaming.changelog import compact, write_batch
+from channelmix.streaming.changelog import write_batch
 
 
 def _line(item, source, row, exported, day, asin="B0A", price="$10.00", qty=1.0, channel="Amazon US"):
@@ -108,9 +108,16 @@ def test_daily_sales_resume_after_a_stop_inside_a_batch(spark, monkeypatch):
     day = order_streams.daily_amazon_sales_view(spark, f"{base}/t").collect()
     assert [(r.sku, r.qty) for r in day] == [("SKU1", 6.0)]
 
-    # A new base version gives the same rows, and later batches add to it.
-    compact(spark, f"{base}/t", order_streams.DAILY_PARTIAL_SCHEMA, order_streams._added, after=1)
-    assert order_streams.daily_amazon_sales_view(spark, f"{base}/t").collect() == day
-    _land(spark, [_line(9, "ORDERS_2019-02-01_x.csv", 1, moment, "2019-01-05 10:00:00", qty=4.0)], ORDER_LINES_SCHEMA, f"{base}/landing/w9")
-    order_streams.stream_daily_amazon_sales(*run)
-    assert order_streams.daily_amazon_sales_view(spark, f"{base}/t").first().qty == 10.0
+
+def test_group_totals_continue_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="groups-")
+    asin_map = spark.createDataFrame([("B0A", "A"), ("B0B", "B"), ("B0C", "C")], "asin string, sku string")
+    products = spark.createDataFrame([("A", "x", "g"), ("B", "x", "g"), ("C", None, "g")], "sku string, brand string, product_group string")
+    row = lambda asin, day, n: ("SALESPERDAY March 2019 batch000.xlsx", 0, f"2019-03-0{day} 00:00:00", None, None, None, "US", asin, n)
+    waves = [[row("B0A", 1, 3.0), row("B0C", 1, 9.0)], [row("B0A", 1, 3.0), row("B0A", 1, 4.0), row("B0B", 2, 1.0)], []]
+    for wave, total in zip(waves, (3.0, 8.0, 8.0)):  # the second repeats a row and restates it
+        if wave:
+            _land(spark, wave, AD_ORDERS_SCHEMA, f"{base}/ads/{total}")
+        report_streams.merge_ppc_workbooks(spark, f"{base}/ads", f"{base}/t", f"{base}/c", 1)
+        got = report_streams.group_ppc_table(spark, f"{base}/t", asin_map, products).collect()
+        assert [(r.brand, r.product_group, r.ppc_orders) for r in got] == [("x", "g", total)]
