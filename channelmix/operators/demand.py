@@ -127,3 +127,22 @@ def forecast_errors(adjusted: DataFrame, forecast: DataFrame, first: dt.date, mo
         F.count(F.lit(1)).alias("pair_months"),
         *[F.sum(F.pow(F.col(c) - F.col("actual"), 2)).alias(f"{name}_error") for name, c in error.items()],
     )
+
+
+def stock_cover(stock: DataFrame, adjusted: DataFrame, since: dt.date, months: int = 3) -> DataFrame:
+    """How many months the stock of each SKU, market and month lasts at the mean
+    demand of that month and those before it, ``months`` in all.
+
+    A month without sales counts as no demand. Months without a day in stock, and those
+    before ``since``, say nothing and are left out. No demand gives no cover."""
+    spread = _by_index(adjusted).select(*PAIR, F.explode(F.sequence("at", F.col("at") + months - 1)).alias("at"), "adjusted_units")
+    recent = spread.groupBy(*PAIR, "at").agg(
+        F.sum("adjusted_units").alias("units"), F.count_if(F.col("adjusted_units").isNull()).alias("unknown")
+    )
+    first = month_start("year", "month")
+    dated = stock.withColumn("at", _month_index(F.year(first), F.month(first)))
+    known = F.least(F.lit(months), F.col("at") - (since.year * 12 + since.month - 1) + 1) - F.coalesce("unknown", F.lit(0))
+    demand = F.when(known > 0, F.coalesce("units", F.lit(0.0)) / known)
+    return dated.join(recent, [*PAIR, "at"], "left").withColumn("monthly_demand", demand).select(
+        *MONTH_KEY, "stock_units", "monthly_demand", F.when(F.col("monthly_demand") > 1e-9, F.col("stock_units") / F.col("monthly_demand")).alias("months_of_cover")
+    )

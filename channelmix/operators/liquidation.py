@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import month_name
+from channelmix.functions import month_name, month_start
 from channelmix.schemas import ORDER_COLUMNS
 
 # Defaults written by the rule generator for every SKU and month.
@@ -92,3 +92,22 @@ def generate_limits(
         F.lit(float(normal_price)).alias("normal_price"),
         F.lit(float(liquidation_limit)).alias("liquidation_limit"),
     )
+
+
+def usual_prices(amazon: DataFrame, months: int = 12) -> DataFrame:
+    """Each SKU's median unit price over a month and those before it, ``months`` in all.
+
+    Lines are first counted per SKU, month and price, so the exact median of a SKU that
+    sells very much is taken from its distinct prices."""
+    first = month_start("year", "month")
+    counted = amazon.groupBy("sku", first.alias("first"), "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    later = F.explode(F.sequence("first", F.add_months("first", months - 1), F.expr("interval 1 month")))
+    return counted.select("sku", later.alias("at"), "unit_price", "n").groupBy("sku", F.year("at").alias("year"), month_name("at").alias("month")).agg(
+        F.percentile("unit_price", 0.5, F.col("n")).alias("usual_price")
+    )
+
+
+def price_rules_from_sales(rules: DataFrame, amazon: DataFrame) -> DataFrame:
+    """The rules with each SKU's usual price in place of the common one, where it has sold."""
+    known = rules.join(usual_prices(amazon), ["sku", "year", "month"], "left")
+    return known.withColumn("normal_price", F.coalesce("usual_price", "normal_price")).select(*rules.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,18 @@ def reconcile(outcomes: DataFrame) -> DataFrame:
         F.sum("n").alias("lines"), F.sum("units").alias("units"),
         F.sum("latest_n").alias("latest_lines"), F.sum("latest_u").alias("latest_units"),
     )
+
+
+def ad_order_steps(reported: DataFrame, steps: dict[str, DataFrame]) -> DataFrame:
+    """Ad orders per market and month of the ``reported`` workbook rows, and how many
+    of them are left after each of ``steps`` (name to rows with ``ppc_orders``)."""
+    month = ("marketplace", "year", "month")
+    steps = {"reported_orders": reported, **steps}
+    parts = [
+        rows.select(*month, F.lit(name == "reported_orders").alias("listed"), *[(F.col("ppc_orders") if name == n else F.lit(None).cast("double")).alias(n) for n in steps])
+        for name, rows in steps.items()
+    ]
+    sums = reduce(DataFrame.unionByName, parts).groupBy(*month).agg(
+        F.max("listed").alias("listed"), *[F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in steps]
+    )
+    return sums.where("listed").drop("listed")

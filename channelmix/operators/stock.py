@@ -1,8 +1,9 @@
-"""Monthly stock-out days."""
+"""Monthly stock-out days and units in stock."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmix.functions import period_month, period_year
 from channelmix.operators.products import sku_map
 
 
@@ -34,3 +35,13 @@ def attach_stockout_days(daily: DataFrame, by_sku: DataFrame) -> DataFrame:
     cols = [c for c in daily.columns] + ["out_of_stock_days"]
     numeric = [f.name for f in joined.schema.fields if f.dataType.typeName() in ("double", "integer", "long")]
     return joined.select(*cols).fillna(0, subset=[c for c in cols if c in numeric])
+
+
+def stock_units(stock_reports: DataFrame, asin_sku_map: DataFrame) -> DataFrame:
+    """Units in stock per SKU, market and month: the smallest count reported for
+    each listing in the month, added up over the SKU's listings."""
+    listings = asin_sku_map.where("sku is not null").select("asin", "sku").distinct()
+    least = stock_reports.groupBy(
+        F.col("market_place").alias("marketplace"), "asin", period_year("source_file").alias("year"), period_month("source_file").alias("month")
+    ).agg(F.min("fulfillable_qty").alias("units"))
+    return least.join(listings, "asin").groupBy("sku", "marketplace", "year", "month").agg(F.sum("units").alias("stock_units"))

@@ -17,6 +17,7 @@ written or collected. The flow is::
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import cached_property, reduce
 
@@ -42,6 +43,9 @@ from channelmix.sources.exports import read_ppc_workbooks, read_stockouts
 
 log = logging.getLogger(__name__)
 
+#: The first month that the inputs cover.
+FIRST_MONTH = dt.date(2017, 1, 1)
+
 
 class AttributionJob:
     """All tables of one attribution run over ``inputs``.
@@ -332,6 +336,23 @@ class AttributionJob:
     def channel_revenue(self) -> DataFrame:
         return reports.channel_revenue(self.sales_summary)
 
+    @cached_property
+    def ad_order_reconciliation(self) -> DataFrame:
+        group = list(ads.GROUP_KEY)
+        steps = {
+            "distinct_orders": self.dedupe_ppc,
+            "mapped_orders": self.ppc_by_sku,
+            "grouped_orders": self.ppc_by_product_group,
+            "sold_orders": self.ppc_by_product_group.join(self.monthly_net_sales.select(*group).distinct(), group, "left_semi"),
+            "attributed_units": self.reallocate_ppc,
+        }
+        return reconciliation.ad_order_steps(self.ppc_workbook_rows, steps)
+
+    @cached_property
+    def stock_cover(self) -> DataFrame:
+        units = products.with_complete_products(stock.stock_units(self.inputs.stock_reports, self.inputs.asin_sku_map), self.product_lookup)
+        return demand.stock_cover(units, self.stockout_adjusted_units, FIRST_MONTH)
+
     @cached_property
     def stockout_adjusted_units(self) -> DataFrame:
         return self._shared(demand.stockout_adjusted_units(self.monthly_net_sales, self.stockouts_by_sku))

@@ -508,3 +508,53 @@ WHERE COALESCE(n.month_start, o.month_start) < DATE '2020-07-01'
   AND (o.sales_qty IS NULL OR n.sales_qty IS NULL OR abs(o.sales_qty - n.sales_qty) > 0.005 OR abs(o.revenue - n.revenue) > 0.005)
 """
 QUERY_SQL["summary_restatements"] = SUMMARY_RESTATEMENTS
+
+AD_ORDER_RECONCILIATION = f"""{ATTRIBUTION_CHAIN}
+SELECT marketplace, year, month, COALESCE(SUM(ppc_orders) FILTER (step = 1), 0) AS reported_orders,
+       COALESCE(SUM(ppc_orders) FILTER (step = 2), 0) AS distinct_orders,
+       COALESCE(SUM(ppc_orders) FILTER (step = 3), 0) AS mapped_orders,
+       COALESCE(SUM(ppc_orders) FILTER (step = 4), 0) AS grouped_orders,
+       COALESCE(SUM(ppc_orders) FILTER (step = 5), 0) AS sold_orders,
+       COALESCE(SUM(ppc_orders) FILTER (step = 6), 0) AS attributed_units
+FROM (SELECT 1 AS step, marketplace, year, month, ppc_orders FROM read_ppc_workbooks
+      UNION ALL SELECT 2, marketplace, year, month, ppc_orders FROM dedupe_ppc
+      UNION ALL SELECT 3, marketplace, year, month, ppc_orders FROM ppc_by_sku
+      UNION ALL SELECT 4, marketplace, year, month, ppc_orders FROM ppc_by_product_group
+      UNION ALL SELECT 5, marketplace, year, month, ppc_orders FROM ppc_by_product_group g
+        WHERE EXISTS (SELECT 1 FROM monthly_net_sales m WHERE m.marketplace = g.marketplace AND m.year = g.year
+                      AND m.month = g.month AND m.brand = g.brand AND m.product_group = g.product_group)
+      UNION ALL SELECT 6, marketplace, year, month, ppc_orders FROM realloc)
+GROUP BY marketplace, year, month HAVING bool_or(step = 1)
+"""
+
+STOCK_COVER = f"""{ATTRIBUTION_CHAIN},
+units AS (
+  SELECT sku, marketplace, year, month, {_first_of_month('year', 'month')} AS first, CAST(SUM(units) AS BIGINT) AS stock_units
+  FROM (SELECT market_place AS marketplace, asin, {_file_year('source_file')} AS year, {_file_month('source_file')} AS month,
+               MIN(fulfillable_qty) AS units FROM stock_reports GROUP BY ALL)
+  JOIN (SELECT DISTINCT asin, sku FROM sku_map) USING (asin) JOIN complete USING (sku) GROUP BY ALL),
+recent AS (
+  SELECT u.*, COUNT(*) FILTER (a.sku IS NULL OR a.adjusted_units IS NOT NULL) AS known, COALESCE(SUM(a.adjusted_units), 0) AS total
+  FROM units u, (VALUES (0), (1), (2)) back(k)
+  LEFT JOIN stockout_adjusted_units a ON a.sku = u.sku AND a.marketplace = u.marketplace
+       AND {_first_of_month('a.year', 'a.month')} = CAST(u.first - to_months(k) AS DATE)
+  WHERE u.first - to_months(k) >= DATE '2017-01-01' GROUP BY ALL)
+SELECT sku, marketplace, year, month, stock_units, CASE WHEN known > 0 THEN total / known END AS monthly_demand,
+       CASE WHEN known > 0 AND total / known > 1e-9 THEN stock_units / (total / known) END AS months_of_cover
+FROM recent
+"""
+
+PRICE_RULES_FROM_SALES = f"""{ATTRIBUTION_CHAIN},
+usual AS (
+  SELECT r.sku, r.year, r.month, median(a.unit_price) AS price
+  FROM (SELECT DISTINCT sku, year, month, {_first_of_month('year', 'month')} AS first FROM limit_generation) r
+  JOIN amazon_orders a ON a.sku = r.sku AND a.sale_date < r.first + INTERVAL 1 MONTH AND a.sale_date >= r.first - INTERVAL 11 MONTH
+  GROUP BY ALL)
+SELECT l.sku, l.year, l.month, COALESCE(u.price, l.normal_price) AS normal_price, l.liquidation_limit
+FROM limit_generation l LEFT JOIN usual u ON u.sku = l.sku AND u.year = l.year AND u.month = l.month
+"""
+QUERY_SQL |= {
+    "ad_order_reconciliation": AD_ORDER_RECONCILIATION,
+    "stock_cover": STOCK_COVER,
+    "price_rules_from_sales": PRICE_RULES_FROM_SALES,
+}

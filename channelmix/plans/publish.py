@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from channelmix.operators import liquidation
 from channelmix.operators.liquidation import generate_limits
 from channelmix.plans.attribution_job import AttributionJob
 from channelmix.plans.inputs import Inputs
@@ -169,6 +170,15 @@ def limit_generation(spark: SparkSession, folder: str) -> DataFrame:
     return publish_limits(limits, job_folder(spark, "limits", folder))
 
 
+def price_rules_from_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the rule table with rules from January 2017 to January 2020 that
+    start from each SKU's own usual price."""
+    inputs = Inputs.load(spark, folder)
+    rules = generate_limits(inputs.sku_products, "2017-01-01", "2020-01-31")
+    rules = liquidation.price_rules_from_sales(rules, AttributionJob(inputs).amazon_orders)
+    return publish_limits(rules, job_folder(spark, "limits_from_sales", folder))
+
+
 #: Columns that identify a summary row, and those compared with a tolerance.
 SUMMARY_KEY = ("sku", "country", "year", "month", "sales_type")
 SUMMARY_NUMBERS = ("sales_qty", "out_of_stock_days", "avg_sale_price", "revenue")

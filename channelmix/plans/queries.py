@@ -287,6 +287,10 @@ def demand_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     return demand.forecast_errors(adjusted, demand.demand_forecast(adjusted, FORECAST_FROM), FORECAST_FROM)
 
 
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).stock_cover
+
+
 def liquidation_limit_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).liquidation_limit_scenarios((10, 20, 30, 40, 50))
 
@@ -346,3 +350,7 @@ def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
     late = lines.where(~known & (order_date_to_date("order_date") < F.lit(REPORTED_ON)))
     changes = recompute(job, late, first.monthly_net_sales)
     return restatements(first.sales_summary, changes).where(month_start("year", "month") < F.lit(REPORTED_ON))
+
+
+def ad_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return _job(spark, folder).ad_order_reconciliation
