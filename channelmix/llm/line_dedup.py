@@ -90,17 +90,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs.join(one, "a")
         .join(other, "b")
         .where((100 + percent) * both >= percent * (F.size("set_a") + F.size("set_b")))
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
-def _pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of different components that can be similar.
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The first few shingles of each set, as a stored table with each one's
+    ``place`` in the set, from 0, and the set's size ``n``.
 
     With shingles in one common order, two similar sets share one among the
     first few of each: the larger set may lack ``100 - percent`` percent of its
-    shingles in the smaller one, and the smaller set less. Rare shingles come
-    first, so what many lines have in common brings few of them together."""
+    shingles in the smaller one. Rare shingles come first, so what many lines have
+    in common brings few of them together."""
     each = sets.select("content", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
     often = each.groupBy("s").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
     shared = F.sort_array(F.collect_list(F.struct("often", "s"))).alias("shared")
@@ -108,18 +109,38 @@ def _pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
     first = ranked.select("*", F.posexplode("shared").alias("at", "shingle")).select(
         "content", "component", "n", F.col("shingle.s").alias("s"), (F.col("at") + F.col("n") - F.size("shared")).alias("place")
     )
-    first = stage(first.where(100 * F.col("place") <= (100 - percent) * F.col("n")))
+    return stage(first.where(100 * F.col("place") <= (100 - percent) * F.col("n")))
+
+
+def _pairs_by_rarest(first: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of lines in different components, ``x`` and ``y``,
+    that can be similar by their rarest shingles."""
     larger, smaller = first.alias("x"), first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("y")
     fits = F.expr(f"x.s = y.s and x.component != y.component and 100 * y.n >= {percent} * x.n")
     # Before the first shingle that two sets share, neither has any of the other's.
     enough = F.expr(f"{100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)")
     return (
         larger.join(smaller, fits & enough & F.expr("(y.n < x.n or y.n = x.n and y.content < x.content)"))
-        .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b"))
+        .select(F.col("x.content").alias("a"), F.col("y.content").alias("b"), F.col("x.component").alias("x"), F.col("y.component").alias("y"))
         .distinct()
     )
 
 
+def _links_across(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all components holding similar lines.
+
+    Most components of a large group of near copies are alike in many of their
+    lines. So they are joined by one line each for every shingle first, which takes
+    few pairs; all pairs are compared only between components that are apart then."""
+    first = _rarest_shingles(sets, percent)
+    chosen = F.min_by(F.struct("content", "n", "place"), F.xxhash64("content")).alias("one")
+    few = first.groupBy("s", "component").agg(chosen).select("s", "component", "one.*")
+    found = stage(_verified(stage(_pairs_by_rarest(few, percent)), sets, percent))
+    merged = connected_components(found, "x", "y").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    left = first.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
+    return found.unionByName(_verified(stage(_pairs_by_rarest(stage(left), percent)), sets, percent)).select("a", "b")
+
+
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Verified links (``a``, ``b``) between line contents whose shingle sets
     have a Jaccard similarity of at least ``percent`` / 100. They connect all
@@ -146,7 +167,7 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     if not seen.get("rows"):
         return links
     open_sets = stage(sets.join(small_side(apart, seen["rows"]), "content"))
-    return links.unionByName(_verified(stage(_pairs_by_rarest(open_sets, percent)), open_sets, percent))
+    return links.unionByName(_links_across(open_sets, percent))
 
 
 def dedup_lines(
