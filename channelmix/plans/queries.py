@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix.functions import month_start, order_date_to_date
-from channelmix.operators import daily, demand, history, liquidation, orders, stock
+from channelmix.operators import daily, demand, history, liquidation, orders, products, stock, titles
 from channelmix.plans.attribution_job import AttributionJob
 from channelmix.plans.inputs import Inputs
 from channelmix.plans.late_exports import recompute, restatements
@@ -23,6 +23,7 @@ from channelmix.schemas import INPUT_TABS
 from channelmix.sources import exports
 from channelmix.sources.file_tables import ad_orders_from_files, order_lines_from_files
 from channelmix.sources.tables import input_table_report, load_table
+from channelmix.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -295,6 +296,23 @@ def liquidation_limit_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).liquidation_limit_scenarios((10, 20, 30, 40, 50))
 
 
+# -- products from titles ---------------------------------------------------
+def listing_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand and product group of every listing as guessed from its title; the
+    log tells the share of known listings guessed right."""
+    lines = _table(spark, folder, "order_lines")
+    lookup = products.product_lookup(_table(spark, folder, "sku_products"))
+    known = titles.known_listings(_table(spark, folder, "asin_sku_map"), lookup)
+    guesses = stored(titles.listing_products(lines, orders.parse_orders(lines), known))
+    log.warning("guessed products: %s", titles.guess_accuracy(guesses, known).first().asDict())
+    return guesses
+
+
+def recoverable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales of listings without a known product, by guessed product."""
+    return titles.recoverable_sales(parse_orders(spark, folder), listing_products(spark, folder))
+
+
 # -- delivered files --------------------------------------------------------
 def order_exports_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return order_lines_from_files(_table(spark, folder, "order_export_files"))
