@@ -24,6 +24,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmix.llm.staging import free_name
+
 #: Where byte-level tokenizers split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of one piece of a long text.
@@ -171,7 +173,7 @@ class Tokenizer:
         several times are encoded once."""
         long = F.coalesce(F.length(text), F.lit(0)) > 2 * piece_chars
         short = docs.where(~long).withColumn(into, self.encode_short(F.col(text)))
-        key = F.sha2(F.col(text), 256)
+        key, name, found = F.sha2(F.col(text), 256), free_name(docs, "_key", into), free_name(docs, "_ids", into)
         cut = self._per_text(
             "array<struct<piece string, through boolean>>",
             lambda codec, t: [{"piece": p, "through": x} for p, x in codec.pieces(t, piece_chars)],
@@ -186,19 +188,19 @@ class Tokenizer:
         )
         pieces = (
             docs.where(long)
-            .select(key.alias("_key"), F.col(text).alias("text"))
-            .dropDuplicates(["_key"])
-            .select("_key", F.posexplode(cut(F.col("text"))).alias("place", "cut"))
-            .repartition("_key", "place")
+            .select(key.alias(name), F.col(text).alias("text"))
+            .dropDuplicates([name])
+            .select(name, F.posexplode(cut(F.col("text"))).alias("place", "cut"))
+            .repartition(name, "place")
         )
         joined = (
-            pieces.select("_key", "place", "cut.through", self.encode_short(F.col("cut.piece")).alias("ids"))
-            .groupBy("_key")
+            pieces.select(name, "place", "cut.through", self.encode_short(F.col("cut.piece")).alias("ids"))
+            .groupBy(name)
             .agg(F.sort_array(F.collect_list(F.struct("place", "through", "ids"))).alias("parts"))
-            .select("_key", join(F.col("parts")).alias("_ids"))
+            .select(name, join(F.col("parts")).alias(found))
         )
-        whole = docs.where(long).withColumn("_key", key).join(joined, "_key").withColumn(into, F.col("_ids"))
-        return short.unionByName(whole.drop("_key", "_ids"))
+        whole = docs.where(long).withColumn(name, key).join(joined, name).withColumn(into, F.col(found))
+        return short.unionByName(whole.drop(name, found))
 
 
 def token_count(ids: Column | str) -> Column:

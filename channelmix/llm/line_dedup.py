@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.llm.components import connected_components
-from channelmix.llm.staging import discard, small_side, stage, stage_measured
+from channelmix.llm.staging import discard, free_name, small_side, stage, stage_measured
 
 #: Eight bands of three hashes: lines of similarity 0.8 meet with 99.7 %.
 BANDS, ROWS = 8, 3
@@ -181,6 +181,7 @@ def dedup_lines(
     spaces) stay: they repeat for good reasons. Rows with equal id and text count as one document and come out
     alike. A null text stays null. Every row stays, even if no line is left;
     a column named ``removed`` is replaced and other columns stay as they are."""
+    key, gone = free_name(docs, "_row", removed), free_name(docs, "_dropped", removed)
     lines = _lines(docs, doc_id, text, min_chars)
     roots = connected_components(similar_lines(lines), "a", "b")
     found = stage(lines.select("doc", "row", "pos", "content"))
@@ -190,14 +191,14 @@ def dedup_lines(
     first = placed.groupBy("line_group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     extra = placed.join(first, "line_group").where(~F.col("at").eqNullSafe(F.col("first")))
     dropped, seen = stage_measured(
-        extra.groupBy(F.col("at.row").alias("_row")).agg(F.collect_set("at.pos").alias("_dropped")),
-        F.sum(F.size("_dropped")).alias("lines"),
+        extra.groupBy(F.col("at.row").alias(key)).agg(F.collect_set("at.pos").alias(gone)),
+        F.sum(F.size(gone)).alias("lines"),
     )
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_dropped", i))
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
     return (
-        docs.withColumn("_row", _row(doc_id, text))
-        .join(small_side(dropped, seen.get("lines") or 0), "_row", "left")
-        .withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-        .withColumn(removed, F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long"))
-        .drop("_row", "_dropped")
+        docs.withColumn(key, _row(doc_id, text))
+        .join(small_side(dropped, seen.get("lines") or 0), key, "left")
+        .withColumn(text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+        .withColumn(removed, F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).cast("long"))
+        .drop(key, gone)
     )

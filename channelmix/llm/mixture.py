@@ -8,17 +8,23 @@ is its cell's raked weight over its weight in the corpus, on one common scale.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.llm.staging import small_side, stage_measured
+from channelmix.llm.staging import free_name, small_side, stage_measured
+
+log = logging.getLogger(__name__)
 
 #: A null value of a margin is a value of its own, written like this.
 NOTHING = "\u0000null"
 
 
 def word_weight(text: str) -> Column:
-    """Words of a text, counted by its blanks; a null or empty text has 0."""
+    """Words of a text, counted by its blanks; a null or empty text has 0. For
+    scripts with spaces only; token counts weigh all languages alike."""
     blanks = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
     return F.when(F.length(text) > 0, blanks + 1).otherwise(0).cast("double")
 
@@ -62,6 +68,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         current = current.drop("moved")
         if (seen.get("moved") or 0.0) <= tolerance:
             return current
+    log.warning("the target shares don't fit after %d passes: cells are off by up to %.1f %%", passes, 100 * seen["moved"])
     return not_below_own_targets(current, targets)
 
 
@@ -107,6 +114,7 @@ def sample_to_targets(
     targets: dict[str, DataFrame] | None = None,
     identity: tuple[str, ...] = ("doc_id", "text"),
     probability: str = "sampling_probability",
+    measure: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Sample ``docs`` so that its ``weight`` meets target shares per margin.
 
@@ -116,14 +124,18 @@ def sample_to_targets(
     whole. Whether a row is drawn depends only on its ``identity``, so a rerun
     draws the same rows, and equal rows share their fate.
 
+    ``measure`` adds the columns that ``weight`` reads, for weights that take work,
+    such as token counts; they are computed once and not returned.
+
     Returns the drawn rows with all their columns and ``probability``, which
     replaces a column of that name. Nulls in a margin are one more value. Rows
     of weight 0 go with their cell."""
-    names = {m: f"_margin_{m}" for m in margins}
+    names = {m: free_name(docs, f"_margin_{m}") for m in margins}
+    chance = free_name(docs, "_chance", probability)
     dealt = docs.select(
         "*", *[F.coalesce(c.cast("string"), F.lit(NOTHING)).alias(names[m]) for m, c in margins.items()]
     )
-    cells, seen = stage_measured(dealt.groupBy(*names.values()).agg(F.sum(weight).alias("weight")))
+    cells, seen = stage_measured((measure(dealt) if measure else dealt).groupBy(*names.values()).agg(F.sum(weight).alias("weight")))
     aims = {
         n: targets[m].withColumnRenamed(m, n) if targets and m in targets else tempered_targets(cells, n, power)
         for m, n in names.items()
@@ -132,11 +144,11 @@ def sample_to_targets(
     ratio = F.when(F.col("weight") > 0, F.col("raked") * total / F.col("weight")).otherwise(1.0)
     raked, _ = stage_measured(rake(cells, aims).withColumn("ratio", ratio))
     scale = common_scale(raked, keep)
-    chances = raked.select(*names.values(), F.least(F.lit(1.0), F.col("ratio") * scale).alias("_chance"))
+    chances = raked.select(*names.values(), F.least(F.lit(1.0), F.col("ratio") * scale).alias(chance))
     draw = F.pmod(F.xxhash64(*identity), F.lit(1 << 52)) / float(1 << 52)
     return (
         dealt.join(small_side(chances, seen.get("rows", 0)), list(names.values()))
-        .where(draw < F.col("_chance"))
-        .withColumn(probability, F.col("_chance"))
-        .drop("_chance", *names.values())
+        .where(draw < F.col(chance))
+        .withColumn(probability, F.col(chance))
+        .drop(chance, *names.values())
     )

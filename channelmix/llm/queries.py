@@ -17,7 +17,7 @@ from channelmix.llm.bpe import Tokenizer, token_count
 from channelmix.llm.host_rules import judge_documents
 from channelmix.llm.language import identify_languages
 from channelmix.llm.line_dedup import dedup_lines
-from channelmix.llm.mixture import sample_to_targets, text_form, word_weight
+from channelmix.llm.mixture import sample_to_targets, text_form
 from channelmix.llm.ngram_join import ngram_components
 from channelmix.llm.rule_ensemble import fit_rules, statistics
 from channelmix.llm.staging import stage
@@ -92,11 +92,12 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Half the corpus by words, drawn so that sources, languages and text
+    """Half the corpus by tokens, drawn so that sources, languages and text
     forms are closer to equal shares."""
     docs = _table(spark, folder, "documents")
     margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form("text")}
-    return sample_to_targets(docs, margins, word_weight("text")).drop("text")
+    coder = tokenizer(spark)
+    return sample_to_targets(docs, margins, token_count("ids"), measure=coder.encode).drop("text")
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,15 @@ def discard(*tables: DataFrame) -> None:
                 _made.remove(name)
 
 
+def free_name(df: DataFrame, name: str, *others: str) -> str:
+    """``name``, or the first name with more underscores before it that no
+    column of ``df`` and none of ``others`` has."""
+    taken = {c.lower() for c in (*df.columns, *others)}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if its measured row count allows it."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
