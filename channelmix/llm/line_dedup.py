@@ -58,7 +58,8 @@ def _buckets(lines: DataFrame) -> DataFrame:
     The MinHash functions are one hash seen from fixed random points: each takes
     the shingle whose hash is nearest to its point by exclusive or."""
     points = Random(5).sample(range(-(2**31), 2**31), BANDS * ROWS)
-    piece = lines.select("content", F.explode(shingles(F.col("line"))).alias("shingle"))
+    texts = lines.select("content", "line").distinct()
+    piece = texts.select("content", F.explode(shingles(F.col("line"))).alias("shingle"))
     piece = piece.select("content", F.hash("shingle").alias("s"))
     smallest = [F.min(F.col("s").bitwiseXOR(F.lit(p))).alias(f"m{i}") for i, p in enumerate(points)]
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]
@@ -182,10 +183,9 @@ def dedup_lines(
     alike. A null text stays null. Every row stays, even if no line is left;
     a column named ``removed`` is replaced and other columns stay as they are."""
     key, gone = free_name(docs, "_row", removed), free_name(docs, "_dropped", removed)
-    lines = _lines(docs, doc_id, text, min_chars)
+    lines = stage(_lines(docs, doc_id, text, min_chars), "zstd")
     roots = connected_components(similar_lines(lines), "a", "b")
-    found = stage(lines.select("doc", "row", "pos", "content"))
-    placed = found.join(roots, found["content"] == roots["node"], "left").select(
+    placed = lines.join(roots, lines["content"] == roots["node"], "left").select(
         F.struct("doc", "row", "pos").alias("at"), F.coalesce("component", "content").alias("line_group")
     )
     first = placed.groupBy("line_group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

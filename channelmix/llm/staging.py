@@ -23,19 +23,19 @@ BROADCAST_ROWS = 1_000_000
 _made: set[str] = set()
 
 
-def _write(df: DataFrame) -> DataFrame:
+def _write(df: DataFrame, compression: str | None = None) -> DataFrame:
     spark = df.sparkSession
     name = uuid.uuid4().hex
     path = f"{shared_folder(spark)}/channelmix/staged/{name}"
     _made.add(name)
     schema = df.schema
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(schema).parquet(path)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """``df`` as a stored table."""
-    return _write(df)
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """``df`` as a stored table. For texts, ``zstd`` takes a third less space."""
+    return _write(df, compression)
 
 
 def stage_measured(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
