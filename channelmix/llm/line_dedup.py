@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.llm.components import connected_components
-from channelmix.llm.staging import discard, free_name, small_side, stage, stage_measured
+from channelmix.llm.staging import discard, free_name, scratch, small_side, stage, stage_measured
 
 #: Eight bands of three hashes: lines of similarity 0.8 meet with 99.7 %.
 BANDS, ROWS = 8, 3
@@ -183,17 +183,20 @@ def dedup_lines(
     alike. A null text stays null. Every row stays, even if no line is left;
     a column named ``removed`` is replaced and other columns stay as they are."""
     key, gone = free_name(docs, "_row", removed), free_name(docs, "_dropped", removed)
-    lines = stage(_lines(docs, doc_id, text, min_chars), "zstd")
-    roots = connected_components(similar_lines(lines), "a", "b")
-    placed = lines.join(roots, lines["content"] == roots["node"], "left").select(
-        F.struct("doc", "row", "pos").alias("at"), F.coalesce("component", "content").alias("line_group")
-    )
-    first = placed.groupBy("line_group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    extra = placed.join(first, "line_group").where(~F.col("at").eqNullSafe(F.col("first")))
-    dropped, seen = stage_measured(
-        extra.groupBy(F.col("at.row").alias(key)).agg(F.collect_set("at.pos").alias(gone)),
-        F.sum(F.size(gone)).alias("lines"),
-    )
+    with scratch() as keep:
+        lines = stage(_lines(docs, doc_id, text, min_chars), "zstd")
+        with scratch() as keep_roots:
+            roots = keep_roots(connected_components(similar_lines(lines), "a", "b"))
+        placed = lines.join(roots, lines["content"] == roots["node"], "left").select(
+            F.struct("doc", "row", "pos").alias("at"), F.coalesce("component", "content").alias("line_group")
+        )
+        first = placed.groupBy("line_group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        extra = placed.join(first, "line_group").where(~F.col("at").eqNullSafe(F.col("first")))
+        dropped, seen = stage_measured(
+            extra.groupBy(F.col("at.row").alias(key)).agg(F.collect_set("at.pos").alias(gone)),
+            F.sum(F.size(gone)).alias("lines"),
+        )
+        keep(dropped)
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
     return (
         docs.withColumn(key, _row(doc_id, text))

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.llm.components import connected_components
-from channelmix.llm.staging import small_side, stage, stage_measured
+from channelmix.llm.staging import scratch, small_side, stage, stage_measured
 from channelmix.llm.words import mix, shingle_set
 
 #: Ratio of the largest to the smallest set size of a band.
@@ -186,8 +186,8 @@ def common_shingles(docs: DataFrame, text: str, size: int, rows: int) -> np.ndar
     drawn = F.pmod(F.xxhash64(text), F.lit(max(1, rows // COMMON_SAMPLE))) == 0
     texts = docs.where(drawn).select(F.col(text).alias("text")).distinct()
     counts = texts.mapInPandas(spread, "shingle long").groupBy("shingle").count().where("count >= 3")
-    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_MOST).toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).astype(np.uint64))
+    found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_MOST).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().astype(np.uint64))
 
 
 def _key_rows(docs: DataFrame, text: str, size: int, limit: Threshold, band_sets: dict[int, int], largest: int):
@@ -367,12 +367,13 @@ def ngram_components(
     with equal texts, repeated ids included, are linked. Other columns of
     ``docs`` are not read."""
     limit = Threshold(num, den)
-    counts = stage(shingle_counts(docs, doc_id, text, size))
-    links = similar_sets(docs, counts, doc_id, text, size, limit)
-    roots = connected_components(links, "node", "other")
-    labelled = stage(
-        counts.join(roots, "node", "left").select("doc", "n_shingles", F.coalesce("component", "node").alias("label"))
-    )
+    with scratch() as keep:
+        counts = stage(shingle_counts(docs, doc_id, text, size))
+        links = similar_sets(docs, counts, doc_id, text, size, limit)
+        roots = connected_components(links, "node", "other")
+        labelled = keep(
+            stage(counts.join(roots, "node", "left").select("doc", "n_shingles", F.coalesce("component", "node").alias("label")))
+        )
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc").alias("smallest"))
     return labelled.join(smallest, "label", "left").select(
         F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("smallest", "doc").alias("component_id")

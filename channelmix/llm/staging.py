@@ -8,8 +8,11 @@ gives Spark the table's real size for its join choices.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix.storage import shared_folder
@@ -19,8 +22,54 @@ from channelmix.storage import shared_folder
 BROADCAST_ROWS = 1_000_000
 
 
+#: Spark's switch for deleting a query's shuffle files as soon as it has ended.
+#: Otherwise they stay until the driver happens to collect its garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folder names of the tables this process has written and not yet discarded.
 _made: set[str] = set()
+#: Tables written in the current ``scratch`` block, by folder name.
+_scratch: ContextVar[dict[str, DataFrame] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
+def _folders(table: DataFrame) -> set[str]:
+    return {file.rpartition("/")[0] for file in table.inputFiles()}
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose stored tables are deleted at its end, but for those read by
+    a DataFrame that was handed to the function it gives. A block around it takes
+    over what is kept."""
+    made: dict[str, DataFrame] = {}
+    kept: set[str] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        kept.update(folder.rpartition("/")[2] for folder in _folders(table))
+        return table
+
+    outer = _scratch.get()
+    token = _scratch.set(made)
+    try:
+        yield keep
+    finally:
+        _scratch.reset(token)
+        discard(*[table for name, table in made.items() if name not in kept and name in _made])
+        if outer is not None:
+            outer.update({name: table for name, table in made.items() if name in kept})
 
 
 def _write(df: DataFrame, compression: str | None = None) -> DataFrame:
@@ -29,8 +78,12 @@ def _write(df: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{shared_folder(spark)}/channelmix/staged/{name}"
     _made.add(name)
     schema = df.schema
-    df.write.parquet(path, compression=compression)
-    return spark.read.schema(schema).parquet(path)
+    with _shuffles_freed(spark):
+        df.write.parquet(path, compression=compression)
+    stored = spark.read.schema(schema).parquet(path)
+    if (made := _scratch.get()) is not None:
+        made[name] = stored
+    return stored
 
 
 def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
@@ -50,7 +103,7 @@ def discard(*tables: DataFrame) -> None:
     """Delete stored tables that nothing will read again. Only tables that
     this process wrote with ``stage`` or ``stage_measured`` are touched."""
     for table in tables:
-        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+        for folder in _folders(table):
             name = folder.rpartition("/")[2]
             if name in _made:
                 context = table.sparkSession.sparkContext
