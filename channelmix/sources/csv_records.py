@@ -15,7 +15,9 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ MISSING = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 LONGEST_FIELD = 2**31 - 1
 #: Splits, or files, up to which their numbers are sent to every task (some tens of MB).
 SENT_ROWS = 500_000
+#: Bytes of a file's content that reach Python in one row.
+PIECE_BYTES = 1 << 20
 
 # Stands for a carriage return inside a line while records are cut; not in Latin-1.
 _RETURN = "\ue000"
@@ -43,15 +47,67 @@ def column_key(header: str) -> str:
 
 def records(text: str) -> Iterator[list[str]]:
     """The fields of each record that isn't an empty line. Lines end in LF or CRLF only."""
+    return _line_records(io.StringIO(text, newline="\n"))
+
+
+def _line_records(lines: Iterable[str]) -> Iterator[list[str]]:
     csv.field_size_limit(LONGEST_FIELD)
-    alone = re.search(r"\r(?!\n)", text) is not None
-    if alone:
-        text = re.sub(r"\r(?!\n)", _RETURN, text)
-    for fields in csv.reader(io.StringIO(text, newline="\n")):
+    alone = False
+
+    def marked() -> Iterator[str]:
+        nonlocal alone
+        for line in lines:
+            if line.count("\r") > line.endswith("\r\n"):
+                alone = True
+                line = re.sub(r"\r(?!\n)", _RETURN, line)
+            yield line
+
+    for fields in csv.reader(marked()):
         if fields:
             yield [f.replace(_RETURN, "\r") for f in fields] if alone else fields
 
 
+def content_header(content: bytes) -> list[str]:
+    """The column names of a file's header; the rest of the file isn't decoded."""
+    lines = (line.decode("iso-8859-1") for line in io.BytesIO(content))
+    return [column_key(c) for c in next(_line_records(lines), [])]
+
+
+def in_pieces(files: DataFrame) -> DataFrame:
+    """``files`` with ``content`` cut into rows of bounded size, in order: ``at``
+    from 0 and ``piece``. A task then never holds a whole file in Python."""
+    last = F.greatest(F.lit(0), F.floor((F.octet_length("content") - 1) / PIECE_BYTES))
+    cut = files.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("at"))
+    piece = F.substring("content", (F.col("at") * PIECE_BYTES + 1).cast("int"), F.lit(PIECE_BYTES))
+    return cut.withColumn("piece", piece).drop("content")
+
+
+def _lines(pieces: Iterable[bytes]) -> Iterator[str]:
+    rest = ""
+    for piece in pieces:
+        *whole, rest = (rest + piece.decode("iso-8859-1")).split("\n")
+        for line in whole:
+            yield line + "\n"
+    if rest:
+        yield rest
+
+
+def records_by_file(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str, Iterator[list[str]]]]:
+    """``source_file``, ``exported`` and the records of each file that comes as
+    the rows of ``in_pieces``."""
+
+    def numbered() -> Iterator[tuple[int, str, str, bytes]]:
+        number = 0
+        for batch in batches:
+            for at, name, moment, piece in zip(batch["at"], batch["source_file"], batch["exported"], batch["piece"]):
+                number += at == 0
+                yield number, name, moment, bytes(piece)
+
+    for _, file in groupby(numbered(), itemgetter(0)):
+        _, name, moment, first = next(file)
+        yield name, moment, _line_records(_lines(chain([first], map(itemgetter(3), file))))
+
+
 def _file_path() -> Column:
     # File paths from the scan are URL-encoded; a literal '+' must survive.
     return F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -18,15 +18,14 @@ from channelmix.schemas import (
     TAB_COLUMNS,
     MissingColumnsError,
 )
-from channelmix.sources.csv_records import MISSING, column_key, records
+from channelmix.sources.csv_records import MISSING, column_key, content_header, in_pieces, records_by_file
 from channelmix.sources.xlsx import ad_order_columns, ad_order_frames, sheet_header, sheet_names, tab_frames
 
 #: Records handed back to Spark at a time.
 RECORDS = 20_000
 
 
-def _records(name: str, content: bytes) -> Iterator[pd.DataFrame]:
-    found = records(content.decode("iso-8859-1"))
+def _records(name: str, found: Iterator[list[str]]) -> Iterator[pd.DataFrame]:
     header = [column_key(c) for c in next(found, [])]
     if missing := [c for c in ORDER_REQUIRED if c not in header]:
         raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
@@ -49,14 +48,13 @@ def order_lines_from_files(files: DataFrame) -> DataFrame:
     run, naming the file and the columns; other missing columns are null."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, moment, content in zip(batch["source_file"], batch["exported"], batch["content"]):
-                for rows in _records(name, bytes(content)):
-                    yield rows.assign(exported=moment)
+        for name, moment, found in records_by_file(batches):
+            for rows in _records(name, found):
+                yield rows.assign(exported=moment)
 
     texts = ", ".join(f"{c} string" for c in ORDER_EXPORT_COLUMNS)
     spread = files.select("source_file", F.col("exported_at").cast("string").alias("exported"), "content").repartition("source_file")
-    rows = spread.mapInPandas(decode, f"source_file string, file_row bigint, {texts}, exported string")
+    rows = in_pieces(spread).mapInPandas(decode, f"source_file string, file_row bigint, {texts}, exported string")
     typed = {c: F.col(c) if t == "string" else F.col(c).try_cast(t) for c, t in ORDER_EXPORT_COLUMNS.items()}
     typed["exported_at"] = F.col("exported").cast(files.schema["exported_at"].dataType)
     names = [c.split(" ")[0] for c in ORDER_LINES_SCHEMA.split(", ")]
@@ -107,7 +105,7 @@ def check_order_files(files: DataFrame) -> None:
     """Fail if an order export lacks a required column, naming file and columns."""
 
     def lacking(name: str, content: bytes) -> list[str]:
-        header = [column_key(c) for c in next(records(content.decode("iso-8859-1")), [])]
+        header = content_header(content)
         return [c for c in ORDER_REQUIRED if c not in header]
 
     _require(files, lacking)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix.schemas import ORDER_EXPORT_COLUMNS, ORDER_LINES_SCHEMA, ORDER_REQUIRED
-from channelmix.sources.csv_records import MISSING, column_key, records
+from channelmix.sources.csv_records import MISSING, column_key, in_pieces, records_by_file
 from channelmix.storage import stored
 from channelmix.streaming.changelog import read_log, run_to_end, write_batch
 
@@ -48,17 +48,15 @@ def csv_files(spark: SparkSession, landing: str, files_per_trigger: int = 200) -
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every record with its file's header; a file's first row has number 0 and no fields."""
     names = ["source_file", "exported", "file_row", "header", "fields"]
-    for batch in batches:
-        for name, moment, content in zip(batch["source_file"], batch["exported"], batch["content"]):
-            found = records(bytes(content).decode("iso-8859-1"))
-            header = [column_key(c) for c in next(found, [])]
-            rows = [(name, moment, 0, header, None)]
-            for number, fields in enumerate(found, start=1):
-                rows.append((name, moment, number, header, fields))
-                if len(rows) == RECORDS:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            yield pd.DataFrame(rows, columns=names)
+    for name, moment, found in records_by_file(batches):
+        header = [column_key(c) for c in next(found, [])]
+        rows = [(name, moment, 0, header, None)]
+        for number, fields in enumerate(found, start=1):
+            rows.append((name, moment, number, header, fields))
+            if len(rows) == RECORDS:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
 
 
 def _missing() -> Column:
@@ -70,7 +68,7 @@ def _missing() -> Column:
 def _judged(files: DataFrame) -> DataFrame:
     """Decoded records with their texts by column and, if they are faulty, a reason."""
     taken = files.select("source_file", F.col("exported_at").cast("string").alias("exported"), "content")
-    decoded = taken.repartition("source_file").mapInPandas(_decode, _DECODED)
+    decoded = in_pieces(taken.repartition("source_file")).mapInPandas(_decode, _DECODED)
 
     def text(name: str) -> Column:
         value = F.get("fields", F.array_position("header", name).cast("int") - 1)

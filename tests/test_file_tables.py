@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from channelmix.sources import csv_records
 from channelmix.sources.file_tables import order_lines_from_files
 
 HEAD = "Order Item ID,Order Date,Market Place,ASIN,Product Name,Price,Qty,Refunded,Sales Channel,Customer Pays,Note\r\n"
@@ -32,6 +34,18 @@ def test_records_bind_by_header_and_keep_their_text(spark):
     assert (rows[2].asin, rows[2].price, rows[2].order_id) == ("B0C", "$3", None)
 
 
+def test_large_files_reach_python_in_pieces(spark, monkeypatch):
+    body = "".join(f'{i},2019-01-05,UK,B{i},"Cup\r{i}\r\n""tall""",£{i},2,No,Amazon UK,£1,x\r\n' for i in range(40))
+    files = _files(spark, a=HEAD + body, b=HEAD + body, c=HEAD.strip())
+    whole = order_lines_from_files(files).orderBy("source_file", "file_row").collect()
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", 50)
+    pieces = csv_records.in_pieces(files)
+    assert pieces.agg(F.max(F.octet_length("piece"))).first()[0] == 50
+    assert pieces.agg(F.sum(F.octet_length("piece"))).first() == files.agg(F.sum(F.octet_length("content"))).first()
+    assert order_lines_from_files(files).orderBy("source_file", "file_row").collect() == whole
+    assert len(whole) == 80 and whole[3].product_name == 'Cup\r3\r\n"tall"'
+
+
 def test_a_missing_column_fails_by_file_and_name(spark):
     files = _files(spark, short="Order Date,ASIN,Qty\n2019-01-05,B0A,1\n")
     with pytest.raises(Exception, match="short.csv lacks required columns: market_place, price"):
