@@ -19,7 +19,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ from channelmix.llm.staging import free_name
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of one piece of a long text.
 PIECE_CHARS = 32_768
+#: Values that a task holds results of before it hands them back.
+VALUES = 500
 #: Tokens at each end of a window that must agree with the sides of a seam.
 AGREE = 4
 
@@ -146,14 +148,16 @@ class Tokenizer:
         self._shared = spark.sparkContext.broadcast(description)
 
     def _per_text(self, kind: str, work) -> Column:
-        """A UDF that applies ``work(codec, value)`` to every value."""
+        """A UDF that applies ``work(codec, value)`` to every value. Results go
+        back a few at a time, since a batch of texts and its ids take much memory."""
         shared = self._shared
 
-        @F.pandas_udf(kind)
-        def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf(kind)
+        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = Codec(shared.value)
             for batch in batches:
-                yield pd.Series([work(codec, value) for value in batch], dtype=object)
+                for start in range(0, len(batch), VALUES):
+                    yield pa.array([work(codec, value.as_py()) for value in batch[start : start + VALUES]])
 
         return apply.asNondeterministic()
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
@@ -31,6 +32,12 @@ def ids_of(binary: bytes) -> list[int]:
     return np.frombuffer(binary, "<u4").tolist()
 
 
+def test_tasks_hand_ids_back_a_few_at_a_time(spark):
+    encode = Tokenizer(spark, VOCABULARY)._per_text("binary", lambda codec, text: codec.encode(text or "").tobytes())
+    sizes = [len(ids) for ids in encode.func(iter([pa.array(["a text", None] * 600)]))]
+    assert sizes == [500, 500, 200]
+
+
 def test_ids_equal_the_tokenizers_library_for_any_piece_size(spark):
     library = Library.from_file(VOCABULARY)
     rng = random.Random(4)
