@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.llm.staging import free_name, small_side, stage_measured
+from channelmix.llm.staging import discard, free_name, small_side, stage, stage_measured
 
 log = logging.getLogger(__name__)
 
@@ -50,25 +50,27 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     never fit all at once, and scaling on would shrink some cells to nothing.
     After ``passes`` rounds they stop, and ``not_below_own_targets`` holds."""
     current = cells.withColumn("raked", F.col("weight").cast("double"))
+    for margin, target in targets.items():
+        share = F.coalesce("share", F.lit(0.0)).alias(f"_share_{margin}")
+        current = current.join(target, margin, "left").select(*current.columns, share)
+    current = stage(current)
     for turn in range(passes):
-        current = current.withColumn("moved", F.lit(0.0))
-        for margin, target in targets.items():
-            held = current.groupBy(margin).agg(F.sum("raked").alias("held"))
-            factors = held.join(target, margin, "left").select(
-                margin,
-                F.when(F.col("held") > 0, F.coalesce("share", F.lit(0.0)) / F.col("held")).otherwise(0.0).alias("factor"),
-            )
-            current = (
-                current.join(factors, margin)
-                .withColumn("raked", F.col("raked") * F.col("factor"))
-                .withColumn("moved", F.greatest("moved", F.when(F.col("raked") > 0, F.abs(F.col("factor") - 1)).otherwise(0)))
-                .drop("factor")
-            )
-        current, seen = stage_measured(current, F.max("moved").alias("moved"))
-        current = current.drop("moved")
-        if (seen.get("moved") or 0.0) <= tolerance:
-            return current
-    log.warning("the target shares don't fit after %d passes: cells are off by up to %.1f %%", passes, 100 * seen["moved"])
+        off = 0.0
+        for margin in targets:
+            # Stored after each margin: otherwise every step repeats those before it twice.
+            held = current.groupBy(margin).agg(F.sum("raked").alias("_held"))
+            factor = F.when(F.col("_held") > 0, F.col(f"_share_{margin}") / F.col("_held")).otherwise(0.0)
+            scaled = current.join(held, margin).withColumn("_factor", factor).withColumn("raked", F.col("raked") * F.col("_factor"))
+            moved = F.max(F.when(F.col("raked") > 0, F.abs(F.col("_factor") - 1)).otherwise(0.0)).alias("moved")
+            last = current
+            current, seen = stage_measured(scaled.select(*current.columns, "_factor"), moved)
+            current = current.drop("_factor")
+            discard(last)
+            off = max(off, seen.get("moved") or 0.0)
+        if off <= tolerance:
+            return current.select(*cells.columns, "raked")
+    current = current.select(*cells.columns, "raked")
+    log.warning("the target shares don't fit after %d passes: cells are off by up to %.1f %%", passes, 100 * off)
     return not_below_own_targets(current, targets)
 
 

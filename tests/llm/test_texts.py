@@ -15,6 +15,7 @@ from channelmix.llm.bpe import Codec, Tokenizer, token_count
 from channelmix.llm.chat_format import PART, block_role, block_text, format_conversations, loss_text, turn_blocks
 from channelmix.llm.host_rules import judge_documents
 from channelmix.llm.language import SPAN, CrossParser, identify_languages, letters_only
+from channelmix.llm import mixture
 from channelmix.llm.mixture import common_scale, sample_to_targets, text_form, word_weight
 from channelmix.llm.rule_ensemble import fit_rules, statistics
 from channelmix.llm.text_signals import signals
@@ -217,6 +218,24 @@ def test_sampling_meets_target_shares(spark):
     assert sample_to_targets(docs.limit(0), margins, word_weight("text")).count() == 0
 
 
+def test_raking_steps_read_their_input_once_or_twice(spark, monkeypatch):
+    rows = [(a, b, c, float((a + 1) * (b + 1) * (c + 1))) for a in range(2) for b in range(3) for c in range(4)]
+    cells = spark.createDataFrame(rows, "a int, b int, c int, weight double")
+    sizes = {"a": 2, "b": 3, "c": 4}
+    targets = {m: cells.groupBy(m).agg(F.lit(1.0 / k).alias("share")) for m, k in sizes.items()}
+    joins, measured = [], mixture.stage_measured
+
+    def counted(df, *metrics):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return measured(df, *metrics)
+
+    monkeypatch.setattr(mixture, "stage_measured", counted)
+    raked = mixture.rake(cells, targets).toPandas()
+    assert max(joins) <= 2
+    for m, k in sizes.items():
+        assert np.allclose(raked.groupby(m).raked.sum(), 1 / k, rtol=2e-3)
+
+
 def test_sampling_scale_over_distant_ratios(spark):
     cells = spark.createDataFrame([(50.0, 1.0), (30.0, 2.0), (20.0, 1e-50)], "weight double, ratio double")
     assert common_scale(cells, 0.5) == pytest.approx(50 / 110, rel=1e-4)
