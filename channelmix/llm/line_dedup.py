@@ -6,8 +6,9 @@ spaces so keeps its shingles when characters before them come or go. MinHash sig
 are grouped into bands, and lines that agree in a band share a bucket. Each
 bucket's lines are first compared with two of them, the smallest and largest id.
 That connects most buckets whole, with work that grows with the lines and not
-with the pairs. Lines of the other buckets, such as those filled from one
-template, are joined by their rarest shingles, which misses no similar pair.
+with the pairs. What is apart then is compared pair by pair in small buckets. Lines
+of large ones, such as those filled from one template, are joined by their rarest
+shingles, which misses no similar pair.
 Candidates are verified by exact Jaccard similarity, and connected components of
 the verified links keep one line each.
 """
@@ -24,6 +25,10 @@ from channelmix.llm.staging import discard, free_name, scratch, small_side, stag
 
 #: Eight bands of three hashes: lines of similarity 0.8 meet with 99.7 %.
 BANDS, ROWS = 8, 3
+#: Lines of a bucket, besides its hubs, that are compared pair by pair.
+FEW = 8
+#: Lines that all others with the same shingle are compared with first.
+CENTRES = 8
 
 
 #: A letter of a script written without spaces between words.
@@ -113,39 +118,54 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return stage(first.where(100 * F.col("place") <= (100 - percent) * F.col("n")))
 
 
-def _pairs_by_rarest(first: DataFrame, percent: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of lines in different components, ``x`` and ``y``,
-    that can be similar by their rarest shingles."""
-    larger, smaller = first.alias("x"), first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("y")
-    fits = F.expr(f"x.s = y.s and x.component != y.component and 100 * y.n >= {percent} * x.n")
+def _fitting(pairs: DataFrame, percent: int) -> DataFrame:
+    """Of joined rows ``x`` and ``y`` with a common shingle, the distinct pairs
+    (``a``, ``b``) of lines in different components, also ``x`` and ``y``, that
+    can be similar by their sizes and the places of that shingle."""
+    fits = F.expr(f"x.component != y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
     # Before the first shingle that two sets share, neither has any of the other's.
     enough = F.expr(f"{100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)")
     return (
-        larger.join(smaller, fits & enough & F.expr("(y.n < x.n or y.n = x.n and y.content < x.content)"))
+        pairs.where(fits & enough)
         .select(F.col("x.content").alias("a"), F.col("y.content").alias("b"), F.col("x.component").alias("x"), F.col("y.component").alias("y"))
         .distinct()
     )
 
 
+def _pairs_by_rarest(first: DataFrame, percent: int) -> DataFrame:
+    """All pairs of lines that can be similar by their rarest shingles."""
+    larger, smaller = first.alias("x"), first.where((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("y")
+    ordered = F.expr("x.s = y.s and x.component != y.component and (y.n < x.n or y.n = x.n and y.content < x.content)")
+    return _fitting(larger.join(smaller, ordered), percent)
+
+
+def _pairs_with_centres(first: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each line with ``CENTRES`` lines of every shingle it has: the one
+    with the fewest rarer shingles, which is the most like all others, and some
+    in hashed orders that hold for all shingles, so that the same lines recur."""
+    orders = [F.struct("place", "content"), *[F.xxhash64(F.lit(i), "content") for i in range(1, CENTRES)]]
+    chosen = F.array_distinct(F.array(*[F.min_by(F.struct("content", "component", "n", "place"), o) for o in orders]))
+    centres = first.groupBy("s").agg(chosen.alias("all")).select("s", F.explode("all").alias("one")).select("s", "one.*")
+    return _fitting(first.alias("x").join(centres.alias("y"), F.expr("x.s = y.s")), percent)
+
+
 def _links_across(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all components holding similar lines.
+    """Links (``x``, ``y``) that connect all components holding similar lines.
 
-    Most components of a large group of near copies are alike in many of their
-    lines. So they are joined by one line each for every shingle first, which takes
-    few pairs; all pairs are compared only between components that are apart then."""
+    Most lines of a large group of near copies are similar to one of a few
+    others. So all are compared with those first, which takes pairs in proportion to
+    the lines; all pairs are compared only between components that are apart then."""
     first = _rarest_shingles(sets, percent)
-    chosen = F.min_by(F.struct("content", "n", "place"), F.xxhash64("content")).alias("one")
-    few = first.groupBy("s", "component").agg(chosen).select("s", "component", "one.*")
-    found = stage(_verified(stage(_pairs_by_rarest(few, percent)), sets, percent))
+    found = stage(_verified(stage(_pairs_with_centres(first, percent)), sets, percent).select("x", "y").distinct())
     merged = connected_components(found, "x", "y").select(F.col("node").alias("component"), F.col("component").alias("whole"))
     left = first.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
-    return found.unionByName(_verified(stage(_pairs_by_rarest(stage(left), percent)), sets, percent)).select("a", "b")
+    return found.unionByName(_verified(stage(_pairs_by_rarest(stage(left), percent)), sets, percent).select("x", "y"))
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
-    """Verified links (``a``, ``b``) between line contents whose shingle sets
-    have a Jaccard similarity of at least ``percent`` / 100. They connect all
-    such lines that share a band."""
+    """Groups of line contents, as ``connected_components`` gives them, linked by
+    a Jaccard similarity of their shingle sets of at least ``percent`` / 100.
+    All such lines that share a band are in one group."""
     met = _buckets(lines)
     pairs, seen = stage_measured(
         met.select("content", F.explode(F.array("low", "high")).alias("hub"))
@@ -155,20 +175,27 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     )
     ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sets = _shingle_sets(lines, small_side(ends, 2 * seen.get("rows", 0)))
-    links = stage(_verified(pairs, sets, percent))
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(_verified(pairs, sets, percent), "a", "b")
+    # The two that all others were compared with have no pair left in their bucket.
+    others = met.where("content != low and content != high").select("key", "content")
     placed = stage(
-        met.join(groups, met["content"] == groups["node"], "left").select(
+        others.join(groups, others["content"] == groups["node"], "left").select(
             "key", "content", F.coalesce("component", "content").alias("component")
         )
     )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    apart, seen = stage_measured(placed.join(mixed.select("key"), "key").select("content", "component").distinct())
-    discard(met, pairs, placed)
-    if not seen.get("rows"):
-        return links
-    open_sets = stage(sets.join(small_side(apart, seen["rows"]), "content"))
-    return links.unionByName(_links_across(open_sets, percent))
+    spread = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count(F.lit(1)).alias("size"))
+    mixed = stage(placed.join(spread.where("one < other").select("key", "size"), "key"))
+    small, large = mixed.where(F.col("size") <= FEW), mixed.where(F.col("size") > FEW)
+    met_twice = small.alias("p").join(small.alias("q"), F.expr("p.key = q.key and p.content < q.content and p.component != q.component"))
+    near = met_twice.selectExpr("p.content a", "q.content b", "p.component x", "q.component y").distinct()
+    across = _verified(near, sets, percent).select("x", "y")
+    apart, seen = stage_measured(large.select("content", "component").distinct())
+    if seen.get("rows"):
+        across = across.unionByName(_links_across(stage(sets.join(small_side(apart, seen["rows"]), "content")), percent))
+    merged = connected_components(across, "x", "y")
+    discard(met, pairs, placed, mixed)
+    whole = merged.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return groups.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).unionByName(merged)
 
 
 def dedup_lines(
@@ -186,7 +213,7 @@ def dedup_lines(
     with scratch() as keep:
         lines = stage(_lines(docs, doc_id, text, min_chars), "zstd")
         with scratch() as keep_roots:
-            roots = keep_roots(connected_components(similar_lines(lines), "a", "b"))
+            roots = keep_roots(similar_lines(lines))
         placed = lines.join(roots, lines["content"] == roots["node"], "left").select(
             F.struct("doc", "row", "pos").alias("at"), F.coalesce("component", "content").alias("line_group")
         )

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from channelmix.llm import line_dedup
 from channelmix.llm.components import connected_components
 from channelmix.llm.line_dedup import dedup_lines
 from channelmix.llm.ngram_join import Threshold, divide, ngram_components, set_keys, spanning_links
@@ -136,6 +137,19 @@ def test_line_dedup_finds_copies_among_lines_of_one_template(spark):
     assert removed <= set(range(1, 800, 2)) and len(removed) >= 396
 
 
+def test_lines_compared_within_their_bucket_are_not_searched_again(spark, monkeypatch):
+    rng = random.Random(12)
+    lines = []
+    for _ in range(20):  # pairs that share about two thirds of their shingles
+        words = [f"w{rng.randrange(10**5)}" for _ in range(40)]
+        lines += [" ".join(words), " ".join(w if i % 13 != 5 else f"x{rng.randrange(10**5)}" for i, w in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    searched = []
+    monkeypatch.setattr(line_dedup, "_rarest_shingles", lambda sets, percent: searched.append(sets.count()))
+    assert dedup_lines(docs).where("removed_lines > 0").count() == 0
+    assert not searched
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
